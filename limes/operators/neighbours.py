@@ -69,26 +69,34 @@ def nn_residuals(rows: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y
     g = g.withColumns({
         "_L": F.when(F.col("_rn") <= m, F.col("_el")).otherwise(F.col("_bl")),
         "_R": F.when(F.col("_rn") > F.col("_nb") - m, F.col("_er")).otherwise(F.col("_br")),
-        "_li": F.lit(1), "_ri": F.lit(1),
-        "_J": F.col("_cnt") - 1, "_S": F.col("_sum"),
     })
     target = F.least(F.lit(m), F.col("_n") - 1)
+    xv = F.col(x)
+
+    def step(acc, _):
+        # Take the nearer neighbouring group, or both when equally far, until
+        # ``target`` other rows are in the window.
+        left = F.try_element_at(F.col("_L"), acc["li"])
+        right = F.try_element_at(F.col("_R"), acc["ri"])
+        lx, rx = left["x"], right["x"]
+        need = acc["J"] < target
+        take_l = need & lx.isNotNull() & (rx.isNull() | ((xv - lx) <= (rx - xv)))
+        take_r = need & rx.isNotNull() & (lx.isNull() | ((rx - xv) <= (xv - lx)))
+        return F.struct(
+            (acc["li"] + take_l.cast("int")).alias("li"),
+            (acc["ri"] + take_r.cast("int")).alias("ri"),
+            (acc["J"] + F.when(take_l, left["cnt"]).otherwise(F.lit(0).cast("long"))
+             + F.when(take_r, right["cnt"]).otherwise(F.lit(0).cast("long"))).alias("J"),
+            (acc["S"] + F.when(take_l, left["sum"]).otherwise(F.lit(0.0))
+             + F.when(take_r, right["sum"]).otherwise(F.lit(0.0))).alias("S"),
+        )
+
+    start = F.struct(F.lit(1).alias("li"), F.lit(1).alias("ri"), (F.col("_cnt") - 1).cast("long").alias("J"),
+                     F.col("_sum").cast("double").alias("S"))
     # Each step adds at least one row until ``target`` others are taken, so
     # ``m`` steps always suffice.
-    for _ in range(m):
-        left = F.try_element_at("_L", F.col("_li"))
-        right = F.try_element_at("_R", F.col("_ri"))
-        lx, rx = left["x"], right["x"]
-        need = F.col("_J") < target
-        dl, dr = F.col(x) - lx, rx - F.col(x)
-        take_l = need & lx.isNotNull() & (rx.isNull() | (dl <= dr))
-        take_r = need & rx.isNotNull() & (lx.isNull() | (dr <= dl))
-        g = g.withColumns({
-            "_J": F.col("_J") + F.when(take_l, left["cnt"]).otherwise(0) + F.when(take_r, right["cnt"]).otherwise(0),
-            "_S": F.col("_S") + F.when(take_l, left["sum"]).otherwise(0.0) + F.when(take_r, right["sum"]).otherwise(0.0),
-            "_li": F.col("_li") + take_l.cast("int"),
-            "_ri": F.col("_ri") + take_r.cast("int"),
-        })
+    g = g.withColumn("_w", F.aggregate(F.sequence(F.lit(1), F.lit(m)), start, step))
+    g = g.withColumns({"_J": F.col("_w.J"), "_S": F.col("_w.S")})
     window = g.select(*keys, x, F.col("_J").cast("double").alias("_J"), "_S")
     joined = rows.join(window, [*keys, x])
     J, S, yv = F.col("_J"), F.col("_S"), F.col(y)

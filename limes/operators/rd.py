@@ -33,7 +33,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -395,7 +395,3 @@ def rd_estimate(frame: DataFrame, specs: Sequence[RDSpec], x: str, sample_col: s
         bw = fixed
     return _estimate_with_bandwidths(plan, bw).select(*RESULT_COLUMNS)
 
-
-def with_specs(base: RDSpec, **variants) -> list[RDSpec]:
-    """Copies of ``base`` with fields replaced, e.g. one per outcome."""
-    return [replace(base, **v) for v in variants.values()]

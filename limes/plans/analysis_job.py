@@ -10,21 +10,38 @@ from pyspark.sql import functions as F
 from limes.operators import design as dz
 from limes.operators.indicators import COVARIATES
 from limes.plans.indicator_job import municipal_table
-from limes.plans.spatial_job import SpatialDesign
+from limes.plans.spatial_job import design_for
 from limes.sources.sinks import run_folder
 
 FRAME_COLUMNS = ["id_municipio", "arcos", "label", "distancia_fronteira_interior", "mortes_violentas",
                  "dummy_arco_central", "dummy_arco_norte", "dummy_arco_sul", "Grupos", "Grupo"]
 
 
+_FRAMES: dict[tuple[str, str], DataFrame] = {}
+
+
 def analysis_frame(spark: SparkSession, root: str) -> DataFrame:
     """Every column of the design table (polygons dropped) and of the municipal
-    table, with arc dummies and the treatment schemes; checkpointed, since each
-    estimation job reads it several times."""
-    design = SpatialDesign(spark, root).design.drop("geom")
-    muni = municipal_table(spark, root).drop("nome", "sigla_uf").filter(F.col("id_municipio").isNotNull())
-    frame = design.join(muni, "id_municipio", "left")
-    return dz.with_analysis_columns(frame).checkpoint(eager=True)
+    table, with arc dummies and the treatment schemes.
+
+    Checkpointed once per application and root, since every estimation and
+    descriptive job of a run starts from it.
+    """
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _FRAMES:
+        design = design_for(spark, root).design.drop("geom")
+        muni = municipal_table(spark, root).drop("nome", "sigla_uf").filter(F.col("id_municipio").isNotNull())
+        frame = design.join(muni, "id_municipio", "left")
+        _FRAMES[key] = dz.with_analysis_columns(frame).checkpoint(eager=True)
+    return _FRAMES[key]
+
+
+def forget_frames() -> None:
+    """Drop the reused analysis frames (and design stages)."""
+    from limes.plans.spatial_job import forget_designs
+
+    _FRAMES.clear()
+    forget_designs()
 
 
 def build_analysis_frame(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -44,8 +61,13 @@ def moderator_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def seat_design_sample(spark: SparkSession, root: str) -> DataFrame:
     """All controls plus treated units whose seat lies strictly under 150 km of the land border."""
-    f = analysis_frame(spark, root)
+    return seat_sample(analysis_frame(spark, root)).select(
+        "id_municipio", "groups", (F.col("distancia_fronteira_terrestre") / 1000.0).alias("x_km"))
+
+
+def seat_sample(f: DataFrame) -> DataFrame:
+    """All controls plus treated units whose seat is strictly under 150 km
+    from the land border (a treated unit without a seat distance is left out)."""
     keep = (F.col("groups") == dz.CONTROL) | (
         (F.col("groups") == dz.TREATMENT) & (F.col("distancia_fronteira_terrestre") < F.lit(150000.0)))
-    return f.filter(keep).select("id_municipio", "groups",
-                                 (F.col("distancia_fronteira_terrestre") / 1000.0).alias("x_km"))
+    return f.filter(keep)

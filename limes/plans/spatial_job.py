@@ -158,6 +158,24 @@ class SpatialDesign:
         return self.spark.read.parquet(f"{out}/design")
 
 
+_DESIGNS: dict[tuple[str, str], SpatialDesign] = {}
+
+
+def design_for(spark: SparkSession, root: str) -> SpatialDesign:
+    """The design stages of ``root`` for this application, built once: later
+    jobs of the same run reuse the checkpointed stages instead of redoing the
+    spatial joins."""
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _DESIGNS:
+        _DESIGNS[key] = SpatialDesign(spark, root)
+    return _DESIGNS[key]
+
+
+def forget_designs() -> None:
+    """Drop the reused design stages, so the next job rebuilds them."""
+    _DESIGNS.clear()
+
+
 DESIGN_COLUMNS = ["id_municipio", "nome", "sigla_uf", "groups", "arcos", "area_municipio", "area_integrada",
                   "porcentagem_integrada", "gemea", "latitude", "longitude", "distancia_fronteira_terrestre",
                   "distancia_fronteira_interior", "m_ff", "m_fronteira", "m_sedeff", "label"]
@@ -175,42 +193,42 @@ def dissolve_treated_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_border_line(spark: SparkSession, root: str) -> DataFrame:
-    return SpatialDesign(spark, root).land_border
+    return design_for(spark, root).land_border
 
 
 def study_sample(spark: SparkSession, root: str) -> DataFrame:
-    return SpatialDesign(spark, root).sample
+    return design_for(spark, root).sample
 
 
 def neighbour_country_flags(spark: SparkSession, root: str) -> DataFrame:
-    return SpatialDesign(spark, root).neighbour_flags
+    return design_for(spark, root).neighbour_flags
 
 
 def seat_distance_to_land_border(spark: SparkSession, root: str) -> DataFrame:
-    return SpatialDesign(spark, root).border_distance
+    return design_for(spark, root).border_distance
 
 
 def rd_cutoff_line(spark: SparkSession, root: str) -> DataFrame:
-    return SpatialDesign(spark, root).cutoff_line
+    return design_for(spark, root).cutoff_line
 
 
 def signed_distance_to_cutoff(spark: SparkSession, root: str) -> DataFrame:
-    return SpatialDesign(spark, root).cutoff_distance
+    return design_for(spark, root).cutoff_distance
 
 
 def exposure_labels(spark: SparkSession, root: str) -> DataFrame:
-    return SpatialDesign(spark, root).labels
+    return design_for(spark, root).labels
 
 
 def build_spatial_design(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the spatial design job and return the saved design table's columns."""
-    saved = SpatialDesign(spark, root).write(out or run_folder(spark, "spatial-design"))
+    saved = design_for(spark, root).write(out or run_folder(spark, "spatial-design"))
     return saved.select(*DESIGN_COLUMNS)
 
 
 def units_without_seat(spark: SparkSession, root: str) -> DataFrame:
     """Sampled units with no seat point, kept by a right join from the seats."""
-    s = SpatialDesign(spark, root)
+    s = design_for(spark, root)
     seats = s.t.unit_seats.select(_unit_id().alias("_seat_id")).distinct()
     j = seats.join(s.sample, seats["_seat_id"] == s.sample["id_municipio"], "right")
     return j.filter(F.col("_seat_id").isNull()).select("id_municipio", "groups")
