@@ -75,3 +75,26 @@ def rd_binned_scatter_auto_bins(spark: SparkSession, root: str) -> DataFrame:
 def rd_global_polynomial_curve(spark: SparkSession, root: str, order: int = 4) -> DataFrame:
     """Fourth-order polynomial per side of the cutoff, per arc, on a 100-point grid."""
     return ds.polynomial_curve(analysis_frame(spark, root), "arcos", X, Y, 0.0, order)
+
+
+def _arc_case_sql(col: str) -> str:
+    return "CASE " + " ".join(
+        f"WHEN {col} IN ({', '.join(repr(s) for s in states)}) THEN '{arc}'" for arc, states in dz.ARCS.items()
+    ) + " END"
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# share table above; the tests compare the job with it.
+ARC_TOTALS_AND_SHARES_SQL = f"""
+WITH pop AS (SELECT DISTINCT id_municipio, populacao FROM population_counts WHERE ano = {STUDY_YEAR}),
+u AS (SELECT s.cd_mun, {_arc_case_sql("s.sigla_uf")} AS arcos, s.area_int, p.populacao
+      FROM strip_units s LEFT JOIN pop p ON s.cd_mun = p.id_municipio),
+g AS (SELECT arcos, false AS is_total, count(*) AS units, CAST(coalesce(sum(populacao), 0) AS BIGINT) AS populacao,
+             sum(area_int) AS area_int FROM u GROUP BY arcos
+      UNION ALL
+      SELECT NULL, true, count(*), CAST(coalesce(sum(populacao), 0) AS BIGINT), sum(area_int) FROM u)
+SELECT arcos, is_total, units, populacao, area_int,
+       populacao * 100.0 / (SELECT populacao FROM g WHERE is_total) AS pct_pop,
+       area_int * 100.0 / (SELECT area_int FROM g WHERE is_total) AS pct_area
+FROM g
+"""

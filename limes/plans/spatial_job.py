@@ -244,3 +244,74 @@ def strip_state_area_ranking(spark: SparkSession, root: str) -> DataFrame:
     agg = Tables(spark, root).strip_states.groupBy("sigla_uf").agg(F.sum("area_int").alias("area_int"))
     w = Window.orderBy(F.desc("area_int"))
     return agg.withColumn("rank", F.rank().over(w).cast("int")).orderBy(F.desc("area_int"), "sigla_uf")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the edge-table queries above return; the tests compare each with it.
+def _edges_sql(table: str, id_expr: str, geom: str = "geom") -> str:
+    """Every edge of every ring of every part, 0-based positions, zero-length edges dropped."""
+    return f"""
+    (WITH parts AS (
+        SELECT {id_expr} AS id, generate_subscripts({geom}, 1) - 1 AS part, unnest({geom}) AS rings FROM {table}),
+    rings AS (
+        SELECT id, part, generate_subscripts(rings, 1) - 1 AS ring, unnest(rings) AS v FROM parts),
+    pairs AS (
+        SELECT id, part, ring, unnest(range(len(v))) AS seq, v FROM rings WHERE len(v) >= 2)
+    SELECT id, part, ring, seq, v[seq + 1].lon AS lon1, v[seq + 1].lat AS lat1,
+           v[(seq + 1) % len(v) + 1].lon AS lon2, v[(seq + 1) % len(v) + 1].lat AS lat2
+    FROM pairs
+    WHERE NOT (v[seq + 1].lon = v[(seq + 1) % len(v) + 1].lon AND v[seq + 1].lat = v[(seq + 1) % len(v) + 1].lat))
+    """
+
+
+def _undirected_sql(edges: str) -> str:
+    swap = "(lon1 > lon2 OR (lon1 = lon2 AND lat1 > lat2))"
+    return f"""
+    (SELECT *, CASE WHEN {swap} THEN lon2 ELSE lon1 END AS ulon1, CASE WHEN {swap} THEN lat2 ELSE lat1 END AS ulat1,
+            CASE WHEN {swap} THEN lon1 ELSE lon2 END AS ulon2, CASE WHEN {swap} THEN lat1 ELSE lat2 END AS ulat2
+     FROM {edges})
+    """
+
+
+UNIT_BOUNDARY_EDGES_SQL = f"""
+SELECT CAST(id AS BIGINT) AS code_muni, CAST(part AS INTEGER) AS part, CAST(ring AS INTEGER) AS ring,
+       CAST(seq AS INTEGER) AS seq, lon1, lat1, lon2, lat2
+FROM {_edges_sql("unit_shapes", "code_muni")}
+"""
+
+DISSOLVED_TREATED_REGION_SQL = f"""
+SELECT ulon1 AS lon1, ulat1 AS lat1, ulon2 AS lon2, ulat2 AS lat2
+FROM {_undirected_sql(_edges_sql("strip_units", "cd_mun"))}
+GROUP BY ulon1, ulat1, ulon2, ulat2 HAVING count(*) = 1
+"""
+
+_HAVERSINE = ("2 * 6371010.0 * asin(sqrt(least(1.0, pow(sin((radians(lat2) - radians(lat1)) / 2), 2) "
+              "+ cos(radians(lat1)) * cos(radians(lat2)) * pow(sin(radians(lon2 - lon1) / 2), 2))))")
+
+LAND_BORDER_LINE_SQL = f"""
+WITH c AS (SELECT DISTINCT id AS country, ulon1 AS lon1, ulat1 AS lat1, ulon2 AS lon2, ulat2 AS lat2
+           FROM {_undirected_sql(_edges_sql("country_shapes", "country"))}),
+u AS (SELECT DISTINCT ulon1 AS lon1, ulat1 AS lat1, ulon2 AS lon2, ulat2 AS lat2
+      FROM {_undirected_sql(_edges_sql("unit_shapes", "code_muni"))})
+SELECT country, lon1, lat1, lon2, lat2, {_HAVERSINE} AS length_m
+FROM c SEMI JOIN u USING (lon1, lat1, lon2, lat2)
+"""
+
+_DESIGN_STATES_SQL = ", ".join(f"'{s}'" for s in dz.DESIGN_STATES)
+
+RD_CUTOFF_LINE_SQL = f"""
+WITH e AS (SELECT * FROM {_undirected_sql(_edges_sql("unit_shapes", "code_muni"))}),
+s AS (SELECT code_muni, abbrev_state, CAST(code_muni AS VARCHAR) IN (SELECT cd_mun FROM strip_units) AS treated
+      FROM unit_shapes),
+t AS (SELECT ulon1, ulat1, ulon2, ulat2 FROM e JOIN s ON e.id = s.code_muni WHERE treated
+      GROUP BY ALL HAVING count(*) = 1),
+c AS (SELECT ulon1, ulat1, ulon2, ulat2 FROM e JOIN s ON e.id = s.code_muni
+      WHERE NOT treated AND abbrev_state IN ({_DESIGN_STATES_SQL})
+      GROUP BY ALL HAVING count(*) = 1)
+SELECT ulon1 AS lon1, ulat1 AS lat1, ulon2 AS lon2, ulat2 AS lat2 FROM c SEMI JOIN t USING (ulon1, ulat1, ulon2, ulat2)
+"""
+
+STRIP_STATE_AREA_RANKING_SQL = """
+SELECT sigla_uf, sum(area_int) AS area_int, CAST(rank() OVER (ORDER BY sum(area_int) DESC) AS INTEGER) AS rank
+FROM strip_states GROUP BY sigla_uf
+"""
