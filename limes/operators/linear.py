@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from limes.functions.stats import t_two_sided_p
-from limes.operators.rd import _keep_independent
+from limes.operators.rd import _keep_independent, grouped_sums
 
 BROADCAST_MODELS = 100000
 
@@ -128,7 +128,7 @@ def _gram(stacked: DataFrame, width: int) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("Sy"), F.sum(y * y).alias("Syy")]
     aggs += [F.sum(x[i] * x[j]).alias(f"G{i}_{j}") for j in range(width) for i in range(j + 1)]
     aggs += [F.sum(x[i] * y).alias(f"Xy{i}") for i in range(width)]
-    return stacked.groupBy("spec_id").agg(*aggs)
+    return grouped_sums(stacked, ["spec_id"], aggs)
 
 
 def _solve(r: dict, names: list[str]):

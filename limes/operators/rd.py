@@ -207,6 +207,22 @@ def _with_weights(rows: DataFrame) -> DataFrame:
     })
 
 
+# Aggregates per grouped pass: wider ones exceed the size of one generated
+# method and run without code generation.
+AGG_CHUNK = 64
+
+
+def grouped_sums(rows: DataFrame, keys: Sequence[str], aggs: Sequence[Column], chunk: int = AGG_CHUNK) -> DataFrame:
+    """``rows.groupBy(keys).agg(aggs)``, split into passes of at most
+    ``chunk`` aggregates joined on the keys (the results are one row per key)."""
+    keys = list(keys)
+    parts = [rows.groupBy(*keys).agg(*aggs[i:i + chunk]) for i in range(0, len(aggs), chunk)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.join(p, keys)
+    return out
+
+
 def _pass_one(rows: DataFrame, P: int, K: int) -> DataFrame:
     """Counts and weighted power sums per (spec, side) for the point
     estimates, the bias correction and the covariate coefficients."""
@@ -227,7 +243,7 @@ def _pass_one(rows: DataFrame, P: int, K: int) -> DataFrame:
         aggs += [F.sum(wb * pw[k] * z[j]).alias(f"Tbz{k}_{j}") for k in range(Q + 1)]
         aggs += [F.sum(wh * z[i] * z[j]).alias(f"Zz{i}_{j}") for i in range(j + 1)]
         aggs.append(F.sum(wh * z[j] * y).alias(f"Zy{j}"))
-    return rows.groupBy("spec_id", "side").agg(*aggs)
+    return grouped_sums(rows, ["spec_id", "side"], aggs)
 
 
 def _side_matrices(row, p: int, ncov: int):
