@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from limes.operators.spatial import SEGMENT, boundary_edges, undirected
 
 
-def _cross(df: DataFrame) -> F.Column:
+def _cross() -> F.Column:
     return F.col("lon1") * F.col("lat2") - F.col("lon2") * F.col("lat1")
 
 
@@ -31,7 +31,7 @@ def interior_left_edges(polygons: DataFrame, id_cols: Sequence[str], geom: str =
     """
     e = boundary_edges(polygons, id_cols, geom)
     ring = [*id_cols, "part", "ring"]
-    area = e.groupBy(*ring).agg(F.sum(_cross(e)).alias("_a2"))
+    area = e.groupBy(*ring).agg(F.sum(_cross()).alias("_a2"))
     e = e.join(area, ring)
     flip = (F.col("ring") == 0) != (F.col("_a2") > 0)
     return e.select(
@@ -75,7 +75,7 @@ def fill_holes(directed_outline: DataFrame) -> DataFrame:
     """Outline edges of rings that enclose area (counter-clockwise with the
     interior on the left); rings running clockwise bound holes and are dropped."""
     rings = label_rings(directed_outline)
-    area = rings.groupBy("ring_id").agg(F.sum(_cross(rings)).alias("_a2"))
+    area = rings.groupBy("ring_id").agg(F.sum(_cross()).alias("_a2"))
     kept = rings.join(area.filter(F.col("_a2") > 0), "ring_id", "left_semi")
     return undirected(kept.select(*SEGMENT))
 

@@ -59,6 +59,17 @@ def rd_bandwidth_comparison(spark: SparkSession, root: str, arc: str = "Arco Cen
     return _by_arc(spark, root, specs)
 
 
+def rd_bandwidth_sensitivity(spark: SparkSession, root: str, low: float = 20000.0, high: float = 100000.0,
+                             step: float = 10000.0) -> DataFrame:
+    """Each arc's local-linear jump over a grid of fixed bandwidths, with the
+    automatic bandwidth's fit beside them, to show how the effect moves with h."""
+    n = int(round((high - low) / step))
+    grid = [low + k * step for k in range(n + 1)]
+    specs = [RDSpec(f"{a} h={int(h)}", Y, 0.0, 1, h, h, sample=a) for a in ARC_NAMES for h in grid]
+    specs += [RDSpec(f"{a} automatic", Y, 0.0, 1, sample=a) for a in ARC_NAMES]
+    return _by_arc(spark, root, specs)
+
+
 def rd_covariate_adjusted(spark: SparkSession, root: str, h: float = 60000.0) -> DataFrame:
     """Per arc, adjusted for the seven socio-economic covariates."""
     return _by_arc(spark, root, [RDSpec(a, Y, 0.0, 1, h, h, tuple(COVARIATES), a) for a in ARC_NAMES])
