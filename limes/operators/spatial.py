@@ -213,14 +213,23 @@ def within_distance(left: DataFrame, left_id: str, right: DataFrame, right_id: s
         .select("id", F.col("seg_id").alias("rid"))
     b = points_near_segments(rv, le.withColumn("seg_id", F.col("id")), distance_m) \
         .select(F.col("seg_id").alias("id"), F.col("id").alias("rid"))
-    x = _crossing_pairs(le, re_)
+    # When every left edge is no longer than the distance, two crossing edges
+    # put the left edge's endpoints within the distance of the right edge, so
+    # the vertex test already finds the pair and the crossing test is skipped.
+    longest = segment_length_m(le).agg(F.max("length_m")).collect()[0][0]
+    pairs = [a, b]
+    if longest is None or longest > distance_m:
+        pairs.append(_crossing_pairs(le, re_))
     first_l = left.select(F.col(left_id).alias("id"), F.col(geom)[0][0][0].alias("_p")) \
         .select("id", F.col("_p.lon").alias("lon"), F.col("_p.lat").alias("lat"))
     first_r = right.select(F.col(right_id).alias("id"), F.col(geom)[0][0][0].alias("_p")) \
         .select("id", F.col("_p.lon").alias("lon"), F.col("_p.lat").alias("lat"))
     ci = points_in_polygons(first_l, right, right_id, geom)
     cj = points_in_polygons(first_r, left, left_id, geom).select(F.col("rid").alias("id"), F.col("id").alias("rid"))
-    return a.unionByName(b).unionByName(x).unionByName(ci).unionByName(cj).distinct()
+    out = pairs[0]
+    for p in pairs[1:] + [ci, cj]:
+        out = out.unionByName(p)
+    return out.distinct()
 
 
 def nearest_segment_distance(points: DataFrame, segments: DataFrame, first_radius_m: float = 10000.0,
@@ -254,3 +263,36 @@ def nearest_segment_distance(points: DataFrame, segments: DataFrame, first_radiu
             break
         r = min(r * growth, max_radius_m)
     return found
+
+
+# -------------------------------------------------------- reference systems
+# Coordinate reference systems whose lon/lat are WGS84 lon/lat to well under
+# a metre (WGS84 itself and SIRGAS 2000), and spherical Web Mercator.
+GEOGRAPHIC_CRS = {"EPSG:4326", "EPSG:4674"}
+WEB_MERCATOR_CRS = {"EPSG:3857", "EPSG:900913"}
+WEB_MERCATOR_RADIUS_M = 6378137.0
+
+
+def to_wgs84(df: DataFrame, crs: str, geom: str = "geom") -> DataFrame:
+    """Express a point or polygon column in WGS84 lon/lat degrees.
+
+    Geographic systems pass through; Web Mercator metres are converted in
+    closed form vertex by vertex; any other system is rejected.
+    """
+    code = crs.upper()
+    if code in GEOGRAPHIC_CRS:
+        return df
+    if code not in WEB_MERCATOR_CRS:
+        raise ValueError(f"unsupported coordinate reference system: {crs}")
+    r = WEB_MERCATOR_RADIUS_M
+
+    def point(p):
+        lon = F.degrees(p["lon"] / F.lit(r))
+        lat = F.degrees(F.lit(2.0) * F.atan(F.exp(p["lat"] / F.lit(r))) - F.lit(math.pi / 2))
+        return F.struct(lon.alias("lon"), lat.alias("lat"))
+
+    dtype = df.schema[geom].dataType
+    if dtype.typeName() == "struct":
+        return df.withColumn(geom, point(F.col(geom)))
+    return df.withColumn(geom, F.transform(geom, lambda part: F.transform(
+        part, lambda ring: F.transform(ring, point))))

@@ -79,6 +79,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def read_vintage(spark: SparkSession, root: str, name: str, year: int) -> DataFrame:
+    """One vintage of a feature table (``unit_shapes``, ``unit_seats``): the
+    rows of ``year``; the filter reaches the Parquet reader, and a table
+    written partitioned by ``year`` reads only that folder."""
+    from pyspark.sql import functions as F
+
+    return read_table(spark, root, name).filter(F.col("year") == F.lit(year))
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, root).death_counts`` scans that table."""
 
