@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,15 @@ def normal_two_sided_p(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
+def _normal_p_series(z: pd.Series) -> pd.Series:
+    return z.map(lambda v: None if v is None or v != v else math.erfc(abs(v) / math.sqrt(2.0)))
+
+
+def normal_p(z: Column) -> Column:
+    """Two-sided normal p-value of a column of z statistics (Arrow-batched)."""
+    return F.pandas_udf(_normal_p_series, "double")(z)
+
+
 def _betacf(a: float, b: float, x: float) -> float:
     # Continued fraction for the regularised incomplete beta function (modified Lentz).
     tiny, eps = 1e-300, 1e-15

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from limes.functions.stats import one_decimal
+from limes.functions.stats import normal_p, one_decimal
 
 
 def _clean(c: Column) -> Column:
@@ -223,7 +223,7 @@ def binned_scatter(rows: DataFrame, by: str, x: str, y: str, cutoff: float, nbin
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], buckets: int = 64) -> DataFrame:
     """Add ``prev_<col>``: the value of ``col`` on the previous row by ``order``
-    within ``keys`` (ties in an arbitrary but fixed order).
+    within ``keys``.
 
     Rows are ordered inside quantile buckets; the first row of a bucket takes
     the last row of the nearest earlier non-empty bucket from a window over
@@ -233,10 +233,13 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: str, cols: Sequen
     probs = [i / buckets for i in range(1, buckets)]
     bounds = rows.groupBy(*keys).agg(F.percentile_approx(order, probs, 10000).alias("_bounds"))
     r = rows.join(bounds, keys).withColumn("_bucket", F.size(F.filter("_bounds", lambda v: v < F.col(order)))) \
-        .drop("_bounds").withColumn("_tie", F.monotonically_increasing_id())
-    w = Window.partitionBy(*keys, "_bucket").orderBy(order, "_tie")
+        .drop("_bounds")
+    # Ties on ``order`` are broken by the carried values themselves, so a
+    # recomputed task gives the same answer; rows equal in all of them are
+    # interchangeable.
+    w = Window.partitionBy(*keys, "_bucket").orderBy(order, *cols)
     r = r.withColumns({f"prev_{c}": F.lag(c).over(w) for c in cols}).withColumn("_rn", F.row_number().over(w))
-    wl = Window.partitionBy(*keys, "_bucket").orderBy(F.desc(order), F.desc("_tie"))
+    wl = Window.partitionBy(*keys, "_bucket").orderBy(F.desc(order), *[F.desc(c) for c in cols])
     last = r.withColumn("_rl", F.row_number().over(wl)).filter(F.col("_rl") == 1) \
         .select(*keys, "_bucket", *[F.col(c).alias(f"_last_{c}") for c in cols])
     wb = Window.partitionBy(*keys).orderBy("_bucket")
@@ -244,7 +247,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: str, cols: Sequen
     r = r.join(last, [*keys, "_bucket"], "left")
     r = r.withColumns({f"prev_{c}": F.when(F.col("_rn") == 1, F.col(f"_carry_{c}")).otherwise(F.col(f"prev_{c}"))
                        for c in cols})
-    return r.drop("_bucket", "_tie", "_rn", *[f"_carry_{c}" for c in cols])
+    return r.drop("_bucket", "_rn", *[f"_carry_{c}" for c in cols])
 
 
 def auto_bin_counts(rows: DataFrame, by: str, x: str, y: str, cutoff: float) -> DataFrame:
@@ -317,3 +320,50 @@ def polynomial_curve(rows: DataFrame, by: str, x: str, y: str, cutoff: float, or
     fit = F.aggregate(F.reverse("coef"), F.lit(0.0), lambda acc, c: acc * tv + c)
     return g.select(by, "side", F.col("point").cast("int").alias("point"), "x",
                     F.when(F.col("coef").isNotNull(), fit).alias("fit"))
+
+
+# ------------------------------------------------------------ density test
+def density_discontinuity(rows: DataFrame, by: str, x: str, cutoff: float, h: float,
+                          bin_width: float | None = None) -> DataFrame:
+    """Test for a jump in the density of the running variable at the cutoff
+    (McCrary 2008), per ``by`` value.
+
+    Rows are binned on a grid anchored at the cutoff (default width
+    ``2 sd(x) n^(-1/2)``), empty bins included; each side's bin heights
+    ``count / (n·width)`` get a triangular-kernel local-linear fit at the
+    cutoff with bandwidth ``h``. The statistic is the log difference of the
+    right and left density limits, with standard error
+    ``sqrt(24/5 · (1/f_right + 1/f_left) / (n·h))``.
+    """
+    r = rows.select(F.col(by).alias(by), _clean(F.col(x)).alias("_x")).filter(F.col("_x").isNotNull())
+    s = r.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("_x").alias("_sd"),
+                          F.min("_x").alias("_min"), F.max("_x").alias("_max"))
+    width = F.lit(bin_width) if bin_width else F.lit(2.0) * F.col("_sd") * F.pow(F.col("n").cast("double"), -0.5)
+    s = s.withColumn("bin_width", width).filter(F.col("bin_width") > 0)
+    c = F.lit(cutoff)
+    counts = r.join(s.select(by, "bin_width"), by).withColumn(
+        "_j", F.floor((F.col("_x") - c) / F.col("bin_width")).cast("long")).groupBy(by, "_j").agg(
+        F.count(F.lit(1)).alias("_k"))
+    grid = s.select(by, "n", "bin_width", F.explode(F.sequence(
+        F.floor((F.col("_min") - c) / F.col("bin_width")).cast("long"),
+        F.floor((F.col("_max") - c) / F.col("bin_width")).cast("long"))).alias("_j"))
+    bins = grid.join(counts, [by, "_j"], "left").withColumns({
+        "_mid": c + (F.col("_j") + 0.5) * F.col("bin_width"),
+        "_yv": F.coalesce(F.col("_k"), F.lit(0)) / (F.col("n") * F.col("bin_width")),
+        "side": F.when(F.col("_j") < 0, F.lit("left")).otherwise(F.lit("right"))})
+    u = (F.col("_mid") - c) / F.lit(h)
+    w = F.when(F.abs(u) < 1, F.lit(1.0) - F.abs(u)).otherwise(F.lit(0.0))
+    fit = bins.groupBy(by, "side").agg(
+        F.sum(w).alias("S0"), F.sum(w * u).alias("S1"), F.sum(w * u * u).alias("S2"),
+        F.sum(w * F.col("_yv")).alias("T0"), F.sum(w * u * F.col("_yv")).alias("T1"),
+        F.first("n").alias("n"), F.first("bin_width").alias("bin_width"))
+    det = F.col("S0") * F.col("S2") - F.col("S1") * F.col("S1")
+    fit = fit.withColumn("f", F.when(det > 0, (F.col("S2") * F.col("T0") - F.col("S1") * F.col("T1")) / det))
+    wide = fit.groupBy(by).pivot("side", ["left", "right"]).agg(F.first("f")) \
+        .join(s.select(by, "n", "bin_width"), by)
+    ok = (F.col("left") > 0) & (F.col("right") > 0)
+    theta = F.when(ok, F.log(F.col("right")) - F.log(F.col("left")))
+    se = F.when(ok, F.sqrt(F.lit(24.0 / 5.0) * (1 / F.col("right") + 1 / F.col("left")) / (F.col("n") * F.lit(h))))
+    out = wide.select(by, "n", "bin_width", F.lit(float(h)).alias("h"), F.col("left").alias("f_left"),
+                      F.col("right").alias("f_right"), theta.alias("log_difference"), se.alias("se"))
+    return out.withColumn("p_value", normal_p(F.col("log_difference") / F.col("se")))

@@ -72,6 +72,12 @@ def rd_binned_scatter_auto_bins(spark: SparkSession, root: str) -> DataFrame:
     return ds.binned_scatter_auto(analysis_frame(spark, root), "arcos", X, Y, 0.0)
 
 
+def rd_density_test(spark: SparkSession, root: str, h: float = 60000.0) -> DataFrame:
+    """Per arc, the jump in the density of the signed distance at the cutoff:
+    a sorting of units across the line would show here."""
+    return ds.density_discontinuity(analysis_frame(spark, root), "arcos", X, 0.0, h)
+
+
 def rd_global_polynomial_curve(spark: SparkSession, root: str, order: int = 4) -> DataFrame:
     """Fourth-order polynomial per side of the cutoff, per arc, on a 100-point grid."""
     return ds.polynomial_curve(analysis_frame(spark, root), "arcos", X, Y, 0.0, order)

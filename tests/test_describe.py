@@ -114,3 +114,45 @@ def test_density_matches_direct_sum(spark, root001):
         assert len(mine) == 512
         assert np.allclose(mine.density.values, dens, rtol=1e-9, atol=1e-15)
         assert np.allclose(mine.y.values, grid, rtol=1e-12)
+
+
+def test_density_test_matches_direct_computation(spark, root0001):
+    import pandas as pd
+    from tests.fixtures import rd_fixture
+
+    fx = rd_fixture(spark, root0001)
+    got = ds.density_discontinuity(fx, "region", "x", 0.0, 60000.0).toPandas().set_index("region")
+    pdf = fx.toPandas()
+    for g, sub in pdf.groupby("region"):
+        x = sub.x.values
+        n = len(x)
+        b = 2 * np.std(x, ddof=1) / np.sqrt(n)
+        j = np.floor(x / b).astype(int)
+        bins = np.arange(j.min(), j.max() + 1)
+        counts = pd.Series(j).value_counts().reindex(bins, fill_value=0).values
+        mid, yv = (bins + 0.5) * b, counts / (n * b)
+        f = {}
+        for side, m in (("left", bins < 0), ("right", bins >= 0)):
+            u = mid[m] / 60000.0
+            w = np.where(np.abs(u) < 1, 1 - np.abs(u), 0.0)
+            X = np.column_stack([np.ones(m.sum()), u])
+            f[side] = np.linalg.solve(X.T @ (w[:, None] * X), X.T @ (w * yv[m]))[0]
+        r = got.loc[g]
+        assert r.f_left == pytest.approx(f["left"], rel=1e-9)
+        assert r.f_right == pytest.approx(f["right"], rel=1e-9)
+        assert r.log_difference == pytest.approx(np.log(f["right"]) - np.log(f["left"]), rel=1e-9)
+        se = np.sqrt(24 / 5 * (1 / f["right"] + 1 / f["left"]) / (n * 60000.0))
+        assert r.se == pytest.approx(se, rel=1e-9)
+
+
+def test_previous_row_across_bucket_edges(spark):
+    rng = np.random.default_rng(3)
+    x = np.round(rng.normal(size=400), 2)
+    y = rng.normal(size=400)
+    df = spark.createDataFrame([("k", float(a), float(b)) for a, b in zip(x, y)], "g string, x double, y double")
+    got = ds.with_previous(df, ["g"], "x", ["x", "y"], buckets=8).toPandas().sort_values(["x", "y"])
+    order = np.lexsort((y, x))
+    xs, ys = x[order], y[order]
+    assert np.isnan(got.prev_x.values[0]) or got.prev_x.values[0] is None
+    assert np.allclose(got.prev_x.values[1:].astype(float), xs[:-1])
+    assert np.allclose(got.prev_y.values[1:].astype(float), ys[:-1])
