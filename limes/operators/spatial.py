@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limes.functions.geo import METRES_PER_DEGREE, haversine_m, point_to_arc_m
+from limes.functions.geo import (METRES_PER_DEGREE, arc_vector_columns, haversine_m, point_to_arc_distance,
+                                 with_arc_vectors, with_unit_vector)
 
 SEGMENT = ["lon1", "lat1", "lon2", "lat2"]
 
@@ -112,11 +113,20 @@ def segment_cells(segments: DataFrame, cell_deg: float, pad_m: float) -> DataFra
         i0, j0 = _cell_of(xlo, ylo, cell_deg)
         i1, j1 = _cell_of(xhi, yhi, cell_deg)
         return F.flatten(F.transform(F.sequence(i0, i1), lambda i: F.transform(
-            F.sequence(j0, j1), lambda j: F.struct(i.alias("ci"), j.alias("cj")))))
+            F.sequence(j0, j1), lambda j: (i + F.lit(_CELL_OFFSET)) * F.lit(_CELL_RADIX) + (j + F.lit(_CELL_OFFSET)))))
 
+    # Cells are packed into one bigint each so that removing the cells two
+    # pieces share is a hash-set pass, not a pairwise comparison of structs.
     cells = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), n - 1), piece)))
     out = segments.withColumn("_cell", F.explode(cells))
-    return out.withColumns({"ci": c("_cell.ci"), "cj": c("_cell.cj")}).drop("_cell")
+    return out.withColumns({"ci": F.floor(c("_cell") / F.lit(_CELL_RADIX)).cast("long") - F.lit(_CELL_OFFSET),
+                            "cj": F.pmod(c("_cell"), F.lit(_CELL_RADIX)) - F.lit(_CELL_OFFSET)}).drop("_cell")
+
+
+# Packing of a cell (ci, cj) into one bigint; cells are at least 0.02 degrees,
+# so both indices lie well inside +-2^21.
+_CELL_RADIX = 1 << 22
+_CELL_OFFSET = 1 << 21
 
 
 def point_cells(points: DataFrame, lon: str, lat: str, cell_deg: float) -> DataFrame:
@@ -138,11 +148,19 @@ def vertices(df: DataFrame, id_col: str, geom: str = "geom") -> DataFrame:
 def points_near_segments(points: DataFrame, segments: DataFrame, distance_m: float) -> DataFrame:
     """Pairs ``(id, seg_id)`` of a point and a segment within ``distance_m``, with the distance."""
     cell = _cell_size(distance_m)
-    pc = point_cells(points, "lon", "lat", cell)
-    sc = segment_cells(segments, cell, distance_m).select("seg_id", *SEGMENT, "ci", "cj")
-    cand = pc.join(sc, ["ci", "cj"]).select("id", "lon", "lat", "seg_id", *SEGMENT)
-    d = point_to_arc_m(cand, ("lon", "lat"), ("lon1", "lat1"), ("lon2", "lat2"), "distance_m")
-    return d.filter(F.col("distance_m") <= F.lit(distance_m)).select("id", "seg_id", "distance_m")
+    pc = point_cells(with_unit_vector(points, "lon", "lat", "_p"), "lon", "lat", cell)
+    sc = segment_cells(_arc_vectors(segments), cell, distance_m).select("seg_id", *ARC, "ci", "cj")
+    cand = pc.join(sc, ["ci", "cj"])
+    d = cand.select("id", "seg_id", point_to_arc_distance("_p", "_s").alias("distance_m"))
+    return d.filter(F.col("distance_m") <= F.lit(distance_m))
+
+
+ARC = arc_vector_columns("_s")
+
+
+def _arc_vectors(segments: DataFrame) -> DataFrame:
+    """Segments with their end vectors and unit normal, computed once per segment."""
+    return with_arc_vectors(segments, ("lon1", "lat1"), ("lon2", "lat2"), "_s")
 
 
 def _crossing_pairs(left_edges: DataFrame, right_edges: DataFrame) -> DataFrame:
@@ -242,17 +260,16 @@ def nearest_segment_distance(points: DataFrame, segments: DataFrame, first_radiu
     candidates. Only unresolved points go on to the next, wider radius, so
     the work per point stays proportional to the segments near it.
     """
-    seg = segments.select(*SEGMENT).withColumn("seg_id", F.lit(0))
+    seg = _arc_vectors(segments.select(*SEGMENT))
     pending = points.select("id", "lon", "lat")
     found = None
     r = first_radius_m
     while True:
         cell = max(r / METRES_PER_DEGREE, 0.02)
-        pc = point_cells(pending, "lon", "lat", cell)
-        sc = segment_cells(seg, cell, r).select(*SEGMENT, "ci", "cj")
+        pc = point_cells(with_unit_vector(pending, "lon", "lat", "_p"), "lon", "lat", cell)
+        sc = segment_cells(seg, cell, r).select(*ARC, "ci", "cj")
         cand = pc.join(sc, ["ci", "cj"])
-        d = point_to_arc_m(cand, ("lon", "lat"), ("lon1", "lat1"), ("lon2", "lat2"), "distance_m")
-        best = d.groupBy("id").agg(F.min("distance_m").alias("distance_m"))
+        best = cand.groupBy("id").agg(F.min(point_to_arc_distance("_p", "_s")).alias("distance_m"))
         done = best.filter(F.col("distance_m") <= F.lit(r)) if r < max_radius_m else best
         done = done.checkpoint(eager=True)
         found = done if found is None else found.unionByName(done)

@@ -1,4 +1,4 @@
-"""Inputs built from the driver-independent ``customer`` table for estimator tests.
+"""Inputs built from the ``customer`` table for estimator tests.
 
 The RD fixture plants a jump of 12 at x = 0: unit ``k`` has running value
 ``(7919 k mod 300007) - 150003`` metres (all distinct), a covariate from its
