@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from limes.functions.stats import normal_p, one_decimal
+from limes.operators.relational import with_totals
 
 
 def _clean(c: Column) -> Column:
@@ -170,7 +171,7 @@ def kernel_density(rows: DataFrame, group: str, value: str, points: int = 512) -
     bw = F.lit(0.9) * F.least(F.col("_sd"), (F.col("q1") - F.col("q0")) / 1.34) * F.pow(F.col("_n").cast("double"), -0.2)
     g = g.select("groups", "_n", bw.alias("_bw"))
     rng = r.agg(F.min("_y").alias("_lo"), F.max("_y").alias("_hi"))
-    grid = g.crossJoin(F.broadcast(rng)).withColumn("_step", (F.col("_hi") - F.col("_lo")) / (points - 1))
+    grid = with_totals(g, rng).withColumn("_step", (F.col("_hi") - F.col("_lo")) / (points - 1))
     j = r.join(F.broadcast(grid), "groups").filter(F.col("_bw") > 0)
     reach = F.lit(40.0) * F.col("_bw")
     i0 = F.greatest(F.lit(0), F.ceil((F.col("_y") - reach - F.col("_lo")) / F.col("_step")).cast("int"))

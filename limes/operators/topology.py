@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from limes.operators.relational import with_totals
 from limes.operators.spatial import SEGMENT, boundary_edges, undirected
 
 
@@ -121,10 +122,8 @@ def simplify_coverage(polygons: DataFrame, id_col: str, keep: float = 0.01, geom
         .join(owners.withColumnsRenamed({"_e": "_eout", "_own": "_oout"}), "_eout", "left")
     junction = ~F.coalesce(F.col("_oin") == F.col("_oout"), F.lit(False))
     threshold = pts.agg(F.percentile_approx("score", 1.0 - keep, accuracy).alias("_t"))
-    from pyspark.sql import Window
-
     w = Window.partitionBy("_id", "part", "ring").orderBy(F.desc("score"), "seq")
-    pts = pts.crossJoin(F.broadcast(threshold)).withColumn("_rank", F.row_number().over(w))
+    pts = with_totals(pts, threshold).withColumn("_rank", F.row_number().over(w))
     kept = pts.filter(junction | (F.col("score") >= F.col("_t")) | (F.col("_rank") <= 3))
     ring = kept.groupBy("_id", "part", "ring").agg(
         F.array_sort(F.collect_list(F.struct("seq", F.struct(F.col("x").alias("lon"), F.col("y").alias("lat")).alias("p"))))

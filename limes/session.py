@@ -30,14 +30,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "limes
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session), a fresh folder is made
-    and registered, so ``DataFrame.checkpoint()`` works the same way.
+    When the setting is absent in a local session (tests), a fresh folder is
+    made and registered, so ``DataFrame.checkpoint()`` works the same way. On
+    a cluster the setting is required: a folder on one machine would not
+    survive the loss of that machine, and other executors could not read it.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         current = current.get() if current.isDefined() else None
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder (HDFS, S3, ...) on a cluster")
         current = tempfile.mkdtemp(prefix="limes-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
