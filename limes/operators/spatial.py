@@ -250,19 +250,23 @@ def within_distance(left: DataFrame, left_id: str, right: DataFrame, right_id: s
     return out.distinct()
 
 
-def nearest_segment_distance(points: DataFrame, segments: DataFrame, first_radius_m: float = 10000.0,
-                             growth: float = 4.0, max_radius_m: float = 2.1e7) -> DataFrame:
+def nearest_segment_distance(points: DataFrame, segments: DataFrame, first_radius_m: float = 50000.0,
+                             growth: float = 8.0, max_radius_m: float = 2.1e7) -> DataFrame:
     """Shortest great-circle distance from each point (``id, lon, lat``) to a set of segments.
 
     Search rings grow geometrically: at radius ``r`` segments are joined to
     the points on grid cells padded by ``r``; a point whose nearest candidate
     lies within ``r`` is final, since every segment within ``r`` is among its
     candidates. Only unresolved points go on to the next, wider radius, so
-    the work per point stays proportional to the segments near it.
+    the work per point stays proportional to the segments near it. Each round
+    writes its resolved points once (a checkpoint) and counts them there.
     """
     seg = _arc_vectors(segments.select(*SEGMENT))
-    pending = points.select("id", "lon", "lat")
+    points = points.select("id", "lon", "lat")
+    total = points.select("id").distinct().count()
+    pending = points
     found = None
+    resolved = 0
     r = first_radius_m
     while True:
         cell = max(r / METRES_PER_DEGREE, 0.02)
@@ -273,11 +277,10 @@ def nearest_segment_distance(points: DataFrame, segments: DataFrame, first_radiu
         done = best.filter(F.col("distance_m") <= F.lit(r)) if r < max_radius_m else best
         done = done.checkpoint(eager=True)
         found = done if found is None else found.unionByName(done)
-        if r >= max_radius_m:
-            break
-        pending = pending.join(done.select("id"), "id", "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
+        resolved += done.count()
+        if r >= max_radius_m or resolved >= total:
             break
+        pending = pending.join(done.select("id"), "id", "left_anti")
         r = min(r * growth, max_radius_m)
     return found
 
