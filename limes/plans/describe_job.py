@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from limes.operators import describe as ds
 from limes.operators import design as dz
 from limes.operators.indicators import COVARIATES
-from limes.plans.analysis_job import analysis_frame
+from limes.plans.analysis_job import analysis_frame, seat_sample
 from limes.plans.spatial_job import design_for
 from limes.sources.tables import Tables
 
@@ -23,6 +23,13 @@ def balance_table(spark: SparkSession, root: str) -> DataFrame:
     return ds.balance(analysis_frame(spark, root), list(COVARIATES) + [Y], "groups")
 
 
+def seat_design_balance(spark: SparkSession, root: str) -> DataFrame:
+    """The balance table of the seat design's sample: every control unit and
+    the treated units whose seat lies under 150 km from the land border, so
+    the groups the seat-distance RD compares can be checked side by side."""
+    return ds.balance(seat_sample(analysis_frame(spark, root)), list(COVARIATES) + [Y], "groups")
+
+
 def arc_totals_and_shares(spark: SparkSession, root: str, year: int = STUDY_YEAR) -> DataFrame:
     """Treated units, their population and strip area by arc, with shares of the total."""
     t = Tables(spark, root)

@@ -44,6 +44,14 @@ def test_balance_table(spark, root001, saved):
     _check(dj.balance_table(spark, root001), saved, sql)
 
 
+def test_seat_design_balance(spark, root001, saved):
+    keep = "(groups = 'control' OR (groups = 'treatment' AND distancia_fronteira_terrestre < 150000))"
+    sql = " UNION ALL ".join(
+        f"SELECT '{v}' AS variable, groups, avg({v}) AS mean, stddev_samp({v}) AS sd, min({v}) AS min, "
+        f"max({v}) AS max, count({v}) AS n FROM frame WHERE {keep} GROUP BY groups" for v in VARS)
+    _check(dj.seat_design_balance(spark, root001), saved, sql)
+
+
 def test_difference_in_means(spark, root001, saved):
     sql = """
     WITH r AS (SELECT arcos, groups, mortes_violentas y FROM frame WHERE mortes_violentas IS NOT NULL AND groups IS NOT NULL),
