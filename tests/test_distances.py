@@ -97,3 +97,57 @@ def test_seat_distances_on_the_tables_equal_dense_minimum(spark, root0001):
     assert len(got) == len(pts)
     for pid, w in zip(pts["id"], want):
         assert got[pid] == pytest.approx(w, rel=1e-9, abs=1e-6)
+
+
+def _rings(geom):
+    return [np.array([[v["lon"], v["lat"]] for v in ring], dtype=float) for part in geom for ring in part]
+
+
+def _edges(rings):
+    return np.concatenate([np.hstack([r, np.roll(r, -1, axis=0)]) for r in rings if len(r) >= 2])
+
+
+def _inside(pt, rings):
+    """Even-odd ray casting over every ring (holes subtract)."""
+    e = _edges(rings)
+    straddle = (e[:, 1] > pt[1]) != (e[:, 3] > pt[1])
+    with np.errstate(invalid="ignore", divide="ignore"):
+        x_at = e[:, 0] + (pt[1] - e[:, 1]) * (e[:, 2] - e[:, 0]) / (e[:, 3] - e[:, 1])
+    return bool(np.sum(straddle & (pt[0] < x_at)) % 2)
+
+
+def _cross(e, f):
+    def orient(a, b, p):
+        return np.sign((b[..., 0] - a[..., 0]) * (p[..., 1] - a[..., 1]) - (b[..., 1] - a[..., 1]) * (p[..., 0] - a[..., 0]))
+    a, b = e[:, None, 0:2], e[:, None, 2:4]
+    c, d = f[None, :, 0:2], f[None, :, 2:4]
+    return bool(np.any((orient(a, b, c) * orient(a, b, d) < 0) & (orient(c, d, a) * orient(c, d, b) < 0)))
+
+
+def dense_within(left, right, distance_m):
+    """Pairs of polygons within ``distance_m``: every vertex against every edge
+    of the other polygon in both directions, any edge crossing, or one polygon
+    holding a vertex of the other."""
+    out = set()
+    for lid, lg in left:
+        lr = _rings(lg)
+        le = _edges(lr)
+        lv = np.concatenate(lr)
+        for rid, rg in right:
+            rr = _rings(rg)
+            re_ = _edges(rr)
+            rv = np.concatenate(rr)
+            near = dense_distances(lv, re_).min() <= distance_m or dense_distances(rv, le).min() <= distance_m
+            if near or _cross(le, re_) or _inside(lv[0], rr) or _inside(rv[0], lr):
+                out.add((lid, rid))
+    return out
+
+
+@pytest.mark.parametrize("distance_m", [5000.0, 150000.0])
+def test_within_distance_on_the_tables_equals_dense_pairs(spark, root0001, distance_m):
+    units = read_table(spark, root0001, "unit_shapes").select(F.col("code_muni").cast("string").alias("id"), "geom")
+    strip = read_table(spark, root0001, "strip_states").select(F.col("sigla_uf").alias("rid"), "geom")
+    got = {(r["id"], r["rid"]) for r in sp.within_distance(units, "id", strip, "rid", distance_m).collect()}
+    want = dense_within([(r["id"], r["geom"]) for r in units.collect()],
+                        [(r["rid"], r["geom"]) for r in strip.collect()], distance_m)
+    assert got == want and len(want) > 0
