@@ -377,10 +377,14 @@ def _estimate_with_bandwidths(plan: _Plan, bw: DataFrame) -> DataFrame:
     rows = _with_weights(rows.filter(F.col("h").isNotNull()))
     one = _pass_one(rows, plan.P, plan.K)
     info = plan.spec_table.select("spec_id", "outcome", "c", "p", "ncov").join(bw, "spec_id")
-    one_info = one.join(F.broadcast(info) if plan.n_specs <= BROADCAST_SPECS else info, "spec_id")
+    # The per-(spec, side) sums and the covariate coefficients feed several
+    # later steps; writing them once (a few rows per spec) keeps those steps
+    # from recomputing the observation passes.
+    one_info = one.join(F.broadcast(info) if plan.n_specs <= BROADCAST_SPECS else info, "spec_id") \
+        .checkpoint(eager=True)
     gamma_schema = T.StructType([T.StructField("spec_id", T.StringType()),
                                  T.StructField("gamma", T.ArrayType(T.DoubleType()))])
-    gamma = one_info.groupBy("spec_id").applyInPandas(_solve_gamma(plan.K), gamma_schema)
+    gamma = one_info.groupBy("spec_id").applyInPandas(_solve_gamma(plan.K), gamma_schema).checkpoint(eager=True)
     two = _pass_two(rows, gamma, plan.P, plan.K, plan.n_specs)
     sums = one_info.join(two, ["spec_id", "side"], "left").join(gamma, "spec_id", "left")
     # Specs without any complete row still get a result row.
