@@ -231,12 +231,16 @@ def within_distance(left: DataFrame, left_id: str, right: DataFrame, right_id: s
         .select("id", F.col("seg_id").alias("rid"))
     b = points_near_segments(rv, le.withColumn("seg_id", F.col("id")), distance_m) \
         .select(F.col("seg_id").alias("id"), F.col("id").alias("rid"))
-    # When every left edge is no longer than the distance, two crossing edges
-    # put the left edge's endpoints within the distance of the right edge, so
-    # the vertex test already finds the pair and the crossing test is skipped.
-    longest = segment_length_m(le).agg(F.max("length_m")).collect()[0][0]
+    # When every edge of one side is no longer than the distance, two crossing
+    # edges put that side's edge endpoints within the distance of the other
+    # edge, so a vertex test already finds the pair and the crossing test is
+    # skipped.
+    def has_longer_edge(edges: DataFrame) -> bool:
+        m = segment_length_m(edges).agg(F.max("length_m")).collect()[0][0]
+        return m is None or m > distance_m
+
     pairs = [a, b]
-    if longest is None or longest > distance_m:
+    if all(has_longer_edge(e) for e in (le, re_)):
         pairs.append(_crossing_pairs(le, re_))
     first_l = left.select(F.col(left_id).alias("id"), F.col(geom)[0][0][0].alias("_p")) \
         .select("id", F.col("_p.lon").alias("lon"), F.col("_p.lat").alias("lat"))
