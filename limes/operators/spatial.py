@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limes.functions.geo import (METRES_PER_DEGREE, arc_vector_columns, haversine_m, point_to_arc_distance,
-                                 with_arc_vectors, with_unit_vector)
+                                 unit_vector, with_arc_vectors, with_unit_vector)
 
 SEGMENT = ["lon1", "lat1", "lon2", "lat2"]
 
@@ -87,23 +87,43 @@ def _cell_of(lon: Column, lat: Column, cell_deg: float) -> tuple[Column, Column]
 def segment_cells(segments: DataFrame, cell_deg: float, pad_m: float) -> DataFrame:
     """Explode each segment to the grid cells within ``pad_m`` of it.
 
-    Long segments are cut into pieces no longer than a cell before padding,
-    so a segment covers a band of cells rather than its whole bounding box.
-    Longitude padding is widened by ``1/cos(lat)``; a margin covers the gap
-    between a great-circle arc and the straight piece in degrees.
+    Long segments are cut along their great circle into pieces about a cell
+    long before padding, so a segment covers a band of cells rather than its
+    whole bounding box. Each piece is itself a great-circle arc, so the margin
+    for the gap between an arc and the straight line between its ends in
+    degrees depends only on the piece's own span. Longitude padding is
+    widened by ``1/cos(lat)``.
     """
     pad_deg = pad_m / METRES_PER_DEGREE
     c = F.col
     span = F.greatest(F.abs(c("lon2") - c("lon1")), F.abs(c("lat2") - c("lat1")))
     n = F.greatest(F.lit(1), F.ceil(span / F.lit(cell_deg)).cast("int"))
-    margin = span * span * F.lit(math.pi / 180.0) + F.lit(1e-9)
+    ax, ay, az = unit_vector(c("lon1"), c("lat1"))
+    bx, by, bz = unit_vector(c("lon2"), c("lat2"))
+    g = segments.withColumns({"_gax": ax, "_gay": ay, "_gaz": az, "_gbx": bx, "_gby": by, "_gbz": bz})
+    g = g.withColumn("_gom", F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), c("_gax") * c("_gbx")
+                                                                   + c("_gay") * c("_gby") + c("_gaz") * c("_gbz")))))
+
+    def at(t):
+        """(lon, lat) of the point a fraction ``t`` along the arc; longitude is
+        kept continuous with the segment's own longitudes."""
+        so = F.sin(c("_gom"))
+        wa = F.when(so > F.lit(1e-12), F.sin((F.lit(1.0) - t) * c("_gom")) / so).otherwise(F.lit(1.0) - t)
+        wb = F.when(so > F.lit(1e-12), F.sin(t * c("_gom")) / so).otherwise(t)
+        x = wa * c("_gax") + wb * c("_gbx")
+        y = wa * c("_gay") + wb * c("_gby")
+        z = wa * c("_gaz") + wb * c("_gbz")
+        lat = F.degrees(F.atan2(z, F.sqrt(x * x + y * y)))
+        lon = F.degrees(F.atan2(y, x))
+        lon = c("lon1") + F.pmod(lon - c("lon1") + F.lit(540.0), F.lit(360.0)) - F.lit(180.0)
+        return lon, lat
 
     def piece(k):
         t0, t1 = k / n, (k + 1) / n
-        x0 = c("lon1") + (c("lon2") - c("lon1")) * t0
-        x1 = c("lon1") + (c("lon2") - c("lon1")) * t1
-        y0 = c("lat1") + (c("lat2") - c("lat1")) * t0
-        y1 = c("lat1") + (c("lat2") - c("lat1")) * t1
+        x0, y0 = at(t0)
+        x1, y1 = at(t1)
+        pspan = F.greatest(F.abs(x1 - x0), F.abs(y1 - y0))
+        margin = pspan * pspan * F.lit(math.pi / 180.0) + F.lit(1e-9)
         ylo = F.greatest(F.lit(-90.0), F.least(y0, y1) - F.lit(pad_deg) - margin)
         yhi = F.least(F.lit(90.0), F.greatest(y0, y1) + F.lit(pad_deg) + margin)
         coslat = F.greatest(F.lit(1e-3), F.cos(F.radians(F.greatest(F.abs(ylo), F.abs(yhi)))))
@@ -118,9 +138,10 @@ def segment_cells(segments: DataFrame, cell_deg: float, pad_m: float) -> DataFra
     # Cells are packed into one bigint each so that removing the cells two
     # pieces share is a hash-set pass, not a pairwise comparison of structs.
     cells = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), n - 1), piece)))
-    out = segments.withColumn("_cell", F.explode(cells))
-    return out.withColumns({"ci": F.floor(c("_cell") / F.lit(_CELL_RADIX)).cast("long") - F.lit(_CELL_OFFSET),
-                            "cj": F.pmod(c("_cell"), F.lit(_CELL_RADIX)) - F.lit(_CELL_OFFSET)}).drop("_cell")
+    out = g.withColumn("_cell", F.explode(cells))
+    out = out.withColumns({"ci": F.floor(c("_cell") / F.lit(_CELL_RADIX)).cast("long") - F.lit(_CELL_OFFSET),
+                           "cj": F.pmod(c("_cell"), F.lit(_CELL_RADIX)) - F.lit(_CELL_OFFSET)})
+    return out.drop("_cell", "_gax", "_gay", "_gaz", "_gbx", "_gby", "_gbz", "_gom")
 
 
 # Packing of a cell (ci, cj) into one bigint; cells are at least 0.02 degrees,
