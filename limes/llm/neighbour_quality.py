@@ -80,14 +80,22 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, label: str = "quality", l
 
     sample = labelled_sample(docs, labels, label, limit)
     found = sample.mapInArrow(shares, "label double, terms binary").orderBy(F.xxhash64("terms")).toArrow()
-    terms = np.frombuffer(b"".join(found.column("terms").to_pylist()), np.float16).reshape(found.num_rows, (1 << BITS) + 1).astype(np.float32)
+    labels, terms = found.column("label").to_numpy(), np.empty((found.num_rows, (1 << BITS) + 1), np.float16)
     if not len(terms):
         return NeighbourModel(np.empty(0), np.empty(0), np.empty(0), np.empty(0))
-    weights = np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))).astype(np.float32) + 1
-    weighted = terms * weights
-    directions = np.linalg.eigh(weighted.T @ weighted)[1][:, -dimensions:].astype(np.float32)
-    model = NeighbourModel(weights, directions, np.empty(0), found.column("label").to_numpy())
-    model.vectors = model.embed(terms)
+    for i, row in enumerate(found.column("terms")):
+        terms[i] = np.frombuffer(row.as_buffer(), np.float16)
+    del found
+    blocks = [terms[low : low + 500] for low in range(0, len(terms), 500)]  # whole copies in 32 bits would double the driver's memory
+    seen = sum((block > 0).sum(axis=0) for block in blocks)
+    weights = np.log((1 + len(terms)) / (1 + seen)).astype(np.float32) + 1
+    products = np.zeros((terms.shape[1],) * 2, np.float32)
+    for block in blocks:
+        weighted = block * weights
+        products += weighted.T @ weighted
+    directions = np.linalg.eigh(products)[1][:, -dimensions:].copy()
+    model = NeighbourModel(weights, directions, np.empty(0), labels)
+    model.vectors = np.vstack([model.embed(block) for block in blocks])
     return model
 
 
