@@ -74,11 +74,6 @@ def segment_length_m(df: DataFrame, out: str = "length_m") -> DataFrame:
     return df.withColumn(out, haversine_m(F.col("lon1"), F.col("lat1"), F.col("lon2"), F.col("lat2")))
 
 
-def rings_as_edges(edges: DataFrame, id_cols: Sequence[str]) -> DataFrame:
-    """Attach a ring key (id, part, ring) to each edge for ring-level work."""
-    return edges.withColumn("_ring_key", F.struct(*[F.col(c) for c in id_cols], "part", "ring"))
-
-
 # ------------------------------------------------------------------ grid cells
 def _cell_of(lon: Column, lat: Column, cell_deg: float) -> tuple[Column, Column]:
     return F.floor(lat / F.lit(cell_deg)).cast("long"), F.floor(lon / F.lit(cell_deg)).cast("long")
@@ -97,51 +92,70 @@ def segment_cells(segments: DataFrame, cell_deg: float, pad_m: float) -> DataFra
     pad_deg = pad_m / METRES_PER_DEGREE
     c = F.col
     span = F.greatest(F.abs(c("lon2") - c("lon1")), F.abs(c("lat2") - c("lat1")))
-    n = F.greatest(F.lit(1), F.ceil(span / F.lit(cell_deg)).cast("int"))
     ax, ay, az = unit_vector(c("lon1"), c("lat1"))
     bx, by, bz = unit_vector(c("lon2"), c("lat2"))
-    g = segments.withColumns({"_gax": ax, "_gay": ay, "_gaz": az, "_gbx": bx, "_gby": by, "_gbz": bz})
-    g = g.withColumn("_gom", F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), c("_gax") * c("_gbx")
-                                                                   + c("_gay") * c("_gby") + c("_gaz") * c("_gbz")))))
-
-    def at(t):
-        """(lon, lat) of the point a fraction ``t`` along the arc; longitude is
-        kept continuous with the segment's own longitudes."""
-        so = F.sin(c("_gom"))
-        wa = F.when(so > F.lit(1e-12), F.sin((F.lit(1.0) - t) * c("_gom")) / so).otherwise(F.lit(1.0) - t)
-        wb = F.when(so > F.lit(1e-12), F.sin(t * c("_gom")) / so).otherwise(t)
-        x = wa * c("_gax") + wb * c("_gbx")
-        y = wa * c("_gay") + wb * c("_gby")
-        z = wa * c("_gaz") + wb * c("_gbz")
-        lat = F.degrees(F.atan2(z, F.sqrt(x * x + y * y)))
-        lon = F.degrees(F.atan2(y, x))
-        lon = c("lon1") + F.pmod(lon - c("lon1") + F.lit(540.0), F.lit(360.0)) - F.lit(180.0)
-        return lon, lat
-
-    def piece(k):
-        t0, t1 = k / n, (k + 1) / n
-        x0, y0 = at(t0)
-        x1, y1 = at(t1)
-        pspan = F.greatest(F.abs(x1 - x0), F.abs(y1 - y0))
-        margin = pspan * pspan * F.lit(math.pi / 180.0) + F.lit(1e-9)
-        ylo = F.greatest(F.lit(-90.0), F.least(y0, y1) - F.lit(pad_deg) - margin)
-        yhi = F.least(F.lit(90.0), F.greatest(y0, y1) + F.lit(pad_deg) + margin)
-        coslat = F.greatest(F.lit(1e-3), F.cos(F.radians(F.greatest(F.abs(ylo), F.abs(yhi)))))
-        lpad = F.least(F.lit(360.0), F.lit(pad_deg) / coslat) + margin
-        xlo = F.greatest(F.lit(-180.0), F.least(x0, x1) - lpad)
-        xhi = F.least(F.lit(180.0), F.greatest(x0, x1) + lpad)
-        i0, j0 = _cell_of(xlo, ylo, cell_deg)
-        i1, j1 = _cell_of(xhi, yhi, cell_deg)
-        return F.flatten(F.transform(F.sequence(i0, i1), lambda i: F.transform(
-            F.sequence(j0, j1), lambda j: (i + F.lit(_CELL_OFFSET)) * F.lit(_CELL_RADIX) + (j + F.lit(_CELL_OFFSET)))))
-
+    g = segments.withColumns({"_gax": ax, "_gay": ay, "_gaz": az, "_gbx": bx, "_gby": by, "_gbz": bz,
+                              "_gn": F.greatest(F.lit(1), F.ceil(span / F.lit(cell_deg)).cast("int"))})
+    cosine = c("_gax") * c("_gbx") + c("_gay") * c("_gby") + c("_gaz") * c("_gbz")
+    g = g.withColumn("_gom", F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cosine))))
+    g = g.withColumn("_gso", F.sin("_gom"))
+
+    # Each step below maps the pieces' structs to the next ones, so a value is
+    # written once in the plan however often later steps read it.
+    def weight(t):
+        return F.when(c("_gso") > F.lit(1e-12), F.sin(t * c("_gom")) / c("_gso")).otherwise(t)
+
+    def weights(k):
+        ends = {"0": k / c("_gn"), "1": (k + 1) / c("_gn")}
+        return F.struct(*[w for e, t in ends.items()
+                          for w in (weight(F.lit(1.0) - t).alias(f"a{e}"), weight(t).alias(f"b{e}"))])
+
+    def vectors(w):
+        return F.struct(*[(w[f"a{e}"] * c(f"_ga{k}") + w[f"b{e}"] * c(f"_gb{k}")).alias(f"{k}{e}")
+                          for e in "01" for k in "xyz"])
+
+    def ends(v):
+        """Both ends in degrees, longitude continuous with the segment's own."""
+        out = []
+        for e in "01":
+            x, y, z = (v[f"{k}{e}"] for k in "xyz")
+            lon = F.degrees(F.atan2(y, x)) - c("lon1")
+            out += [(c("lon1") + F.pmod(lon + F.lit(540.0), F.lit(360.0)) - F.lit(180.0)).alias(f"x{e}"),
+                    F.degrees(F.atan2(z, F.sqrt(x * x + y * y))).alias(f"y{e}")]
+        return F.struct(*out)
+
+    def extents(p):
+        widest = F.greatest(F.abs(p["x1"] - p["x0"]), F.abs(p["y1"] - p["y0"]))
+        return F.struct(F.least(p["x0"], p["x1"]).alias("x0"), F.greatest(p["x0"], p["x1"]).alias("x1"),
+                        F.least(p["y0"], p["y1"]).alias("y0"), F.greatest(p["y0"], p["y1"]).alias("y1"),
+                        (widest * widest * F.lit(math.pi / 180.0) + F.lit(1e-9)).alias("m"))
+
+    def latitudes(p):
+        return F.struct(p["x0"].alias("x0"), p["x1"].alias("x1"), p["m"].alias("m"),
+                        F.greatest(F.lit(-90.0), p["y0"] - F.lit(pad_deg) - p["m"]).alias("y0"),
+                        F.least(F.lit(90.0), p["y1"] + F.lit(pad_deg) + p["m"]).alias("y1"))
+
+    def corners(p):
+        narrowest = F.greatest(F.lit(1e-3), F.cos(F.radians(F.greatest(F.abs(p["y0"]), F.abs(p["y1"])))))
+        wide = F.least(F.lit(360.0), F.lit(pad_deg) / narrowest) + p["m"]
+        i0, j0 = _cell_of(F.greatest(F.lit(-180.0), p["x0"] - wide), p["y0"], cell_deg)
+        i1, j1 = _cell_of(F.least(F.lit(180.0), p["x1"] + wide), p["y1"], cell_deg)
+        return F.struct(i0.alias("i0"), i1.alias("i1"), j0.alias("j0"), j1.alias("j1"))
+
+    def packed(p):
+        return F.flatten(F.transform(F.sequence(p["i0"], p["i1"]), lambda i: F.transform(
+            F.sequence(p["j0"], p["j1"]),
+            lambda j: (i + F.lit(_CELL_OFFSET)) * F.lit(_CELL_RADIX) + (j + F.lit(_CELL_OFFSET)))))
+
+    pieces = F.sequence(F.lit(0), c("_gn") - 1)
+    for step in (weights, vectors, ends, extents, latitudes, corners, packed):
+        pieces = F.transform(pieces, step)
     # Cells are packed into one bigint each so that removing the cells two
     # pieces share is a hash-set pass, not a pairwise comparison of structs.
-    cells = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), n - 1), piece)))
-    out = g.withColumn("_cell", F.explode(cells))
+    out = g.withColumn("_cell", F.explode(F.array_distinct(F.flatten(pieces))))
     out = out.withColumns({"ci": F.floor(c("_cell") / F.lit(_CELL_RADIX)).cast("long") - F.lit(_CELL_OFFSET),
                            "cj": F.pmod(c("_cell"), F.lit(_CELL_RADIX)) - F.lit(_CELL_OFFSET)})
-    return out.drop("_cell", "_gax", "_gay", "_gaz", "_gbx", "_gby", "_gbz", "_gom")
+    return out.drop("_cell", "_gax", "_gay", "_gaz", "_gbx", "_gby", "_gbz", "_gn", "_gom", "_gso")
 
 
 # Packing of a cell (ci, cj) into one bigint; cells are at least 0.02 degrees,
@@ -205,8 +219,9 @@ def _crossing_pairs(left_edges: DataFrame, right_edges: DataFrame) -> DataFrame:
 
 def points_in_polygons(points: DataFrame, polygons: DataFrame, poly_id: str, geom: str = "geom",
                        band_deg: float = 0.5) -> DataFrame:
-    """Pairs ``(id, rid)`` where point ``id`` lies inside polygon ``rid``.
+    """Pairs ``(id, rid)`` where a point of ``id`` lies inside polygon ``rid``.
 
+    An id may have several points; each that lies inside gives a row.
     Ray-crossing parity over all rings of the polygon (holes subtract). Only
     polygons whose bounding box holds the point are tested, and each test
     reads only the polygon's edges in the point's latitude band.
@@ -224,7 +239,7 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, poly_id: str, geo
     pts = point_cells(points, "lon", "lat", bcell)
     cand = pts.join(boxes, ["ci", "cj"]).filter(
         (c("lon") >= c("x0")) & (c("lon") <= c("x1")) & (c("lat") >= c("y0")) & (c("lat") <= c("y1"))
-    ).select("id", "lon", "lat", "rid")
+    ).select("id", "lon", "lat", "rid").distinct()
     e = boundary_edges(polygons.select(F.col(poly_id).alias("rid"), F.col(geom).alias("geom")), ["rid"])
     e = e.withColumn("_band", F.explode(F.sequence(F.floor(F.least("lat1", "lat2") / band_deg).cast("long"),
                                                    F.floor(F.greatest("lat1", "lat2") / band_deg).cast("long"))))
@@ -233,7 +248,7 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, poly_id: str, geo
     straddle = (c("lat1") > c("lat")) != (c("lat2") > c("lat"))
     x_at = c("lon1") + (c("lat") - c("lat1")) * (c("lon2") - c("lon1")) / (c("lat2") - c("lat1"))
     hits = j.filter(straddle & (c("lon") < x_at))
-    return hits.groupBy("id", "rid").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") % 2 == 1).select("id", "rid")
+    return hits.groupBy("id", "lon", "lat", "rid").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") % 2 == 1).select("id", "rid")
 
 
 def within_distance(left: DataFrame, left_id: str, right: DataFrame, right_id: str,
@@ -242,7 +257,8 @@ def within_distance(left: DataFrame, left_id: str, right: DataFrame, right_id: s
 
     Touching, crossing and containment count as distance 0. The test is the
     union of vertex-to-edge distances in both directions, edge crossings and
-    a containment test of one vertex of each polygon in the other.
+    a containment test of one vertex of every part in the other polygon, since
+    a part that crosses no edge lies wholly inside or wholly outside.
     """
     lv = vertices(left, left_id, geom)
     rv = vertices(right, right_id, geom)
@@ -252,25 +268,14 @@ def within_distance(left: DataFrame, left_id: str, right: DataFrame, right_id: s
         .select("id", F.col("seg_id").alias("rid"))
     b = points_near_segments(rv, le.withColumn("seg_id", F.col("id")), distance_m) \
         .select(F.col("seg_id").alias("id"), F.col("id").alias("rid"))
-    # When every edge of one side is no longer than the distance, two crossing
-    # edges put that side's edge endpoints within the distance of the other
-    # edge, so a vertex test already finds the pair and the crossing test is
-    # skipped.
-    def has_longer_edge(edges: DataFrame) -> bool:
-        m = segment_length_m(edges).agg(F.max("length_m")).collect()[0][0]
-        return m is None or m > distance_m
-
-    pairs = [a, b]
-    if all(has_longer_edge(e) for e in (le, re_)):
-        pairs.append(_crossing_pairs(le, re_))
-    first_l = left.select(F.col(left_id).alias("id"), F.col(geom)[0][0][0].alias("_p")) \
-        .select("id", F.col("_p.lon").alias("lon"), F.col("_p.lat").alias("lat"))
-    first_r = right.select(F.col(right_id).alias("id"), F.col(geom)[0][0][0].alias("_p")) \
-        .select("id", F.col("_p.lon").alias("lon"), F.col("_p.lat").alias("lat"))
-    ci = points_in_polygons(first_l, right, right_id, geom)
-    cj = points_in_polygons(first_r, left, left_id, geom).select(F.col("rid").alias("id"), F.col("id").alias("rid"))
-    out = pairs[0]
-    for p in pairs[1:] + [ci, cj]:
+    def part_points(polygons: DataFrame, key: str) -> DataFrame:
+        first = polygons.select(F.col(key).alias("id"), F.explode(geom).alias("_part")).select("id", F.col("_part")[0][0].alias("_p"))
+        return first.select("id", F.col("_p.lon").alias("lon"), F.col("_p.lat").alias("lat"))
+
+    ci = points_in_polygons(part_points(left, left_id), right, right_id, geom)
+    cj = points_in_polygons(part_points(right, right_id), left, left_id, geom).select(F.col("rid").alias("id"), F.col("id").alias("rid"))
+    out = a
+    for p in (b, _crossing_pairs(le, re_), ci, cj):
         out = out.unionByName(p)
     return out.distinct()
 
