@@ -1,11 +1,13 @@
 """Ordinary least squares for many models at once, as grouped Gram matrices.
 
-A *model* names an outcome, a row filter, numeric regressors and factors.
-Rows of every model are stacked under a broadcast model table, each model's
-cross-product matrix ``[X y]'[X y]`` is one grouped aggregate, and the small
-per-model solve runs in ``applyInPandas``. Terms follow the usual linear-model
-conventions: an intercept, factors as dummies against their first sorted
-level (named factor + level, e.g. ``arcosArco Norte``), complete cases only,
+A *model* names an outcome, a row filter and its regressors in order, some of
+them factors. Every complete row becomes a short list of terms with values, a
+factor giving one term for its level, and the products of all pairs of terms
+are summed by model in one grouped aggregate; the small per-model solve runs
+in ``applyInPandas``. So the plan's size follows neither the number of levels
+nor the number of models' terms. Conventions are those of usual linear models:
+an intercept, factors against the first sorted level among the model's own
+rows (named factor + level, e.g. ``arcosArco Norte``), complete cases only,
 terms dependent on earlier ones reported as aliased with null values,
 classical standard errors and two-sided t p-values.
 """
@@ -24,19 +26,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from limes.functions.stats import t_two_sided_p
-from limes.operators.rd import _keep_independent, grouped_sums
-
-BROADCAST_MODELS = 100000
+from limes.operators.rd import _keep_independent
 
 
 @dataclass(frozen=True)
 class OLSModel:
-    """``where`` is a SQL condition choosing the model's rows (``None``: all);
+    """``regressors`` stand in the order in which dependent ones are dropped;
+    ``factors`` names those that are factors. ``where`` is a SQL condition choosing the model's rows (``None``: all);
     ``derived`` maps extra column names to SQL expressions computed first."""
 
     spec_id: str
     outcome: str
-    numeric: tuple[str, ...] = ()
+    regressors: tuple[str, ...] = ()
     factors: tuple[str, ...] = ()
     where: str | None = None
     derived: tuple[tuple[str, str], ...] = field(default_factory=tuple)
@@ -62,113 +63,76 @@ def _clean(c: Column) -> Column:
     return F.when(~F.isnan(d), d)
 
 
-def factor_levels(frame: DataFrame, factors: Sequence[str]) -> dict[str, list[str]]:
-    """Sorted distinct non-null levels of each factor column.
-
-    Only the distinct levels (a handful of labels) reach the driver, as a
-    string indexer's labels would.
-    """
-    if not factors:
-        return {}
-    rows = frame.select(F.explode(F.array(*[F.struct(F.lit(f).alias("f"), F.col(f).cast("string").alias("v"))
-                                            for f in factors])).alias("_fv")) \
-        .select("_fv.f", "_fv.v").filter(F.col("v").isNotNull()).distinct().collect()
-    out = {f: [] for f in factors}
-    for r in rows:
-        out[r["f"]].append(r["v"])
-    return {f: sorted(v) for f, v in out.items()}
+def _products(frame: DataFrame, models: Sequence[OLSModel]) -> DataFrame:
+    """``(spec_id, ka, la, kb, lb, s)``: for each model the sum of products of
+    every two terms. A term is a regressor's place (0: intercept, last: the
+    outcome) and, for a factor, its level."""
+    alike: dict[tuple, list[OLSModel]] = {}
+    for m in models:
+        alike.setdefault((m.regressors, m.factors, m.where, m.derived), []).append(m)
 
+    def term(place: int, level: Column, value: Column) -> Column:
+        return F.struct(F.lit(place).alias("k"), level.alias("l"), value.alias("v"))
 
-def _design(frame: DataFrame, models: Sequence[OLSModel]):
-    """Stack every model's complete rows as ``spec_id, y, x0..x{m-1}``; return
-    the stacked rows and each model's term names (in column order)."""
-    derived = {}
-    for m in models:
-        for name, expr in m.derived:
-            derived[name] = expr
-    base = frame.withColumns({n: F.expr(e) for n, e in derived.items()}) if derived else frame
-    factors = sorted({f for m in models for f in m.factors})
-    levels = factor_levels(base, factors)
-    terms: dict[str, list[str]] = {}
     parts = []
-    width = 0
-    for m in models:
-        cols = [F.lit(1.0)]
-        names = ["(Intercept)"]
-        present = [F.lit(True)]
-        for f in m.factors:
-            for lev in levels[f][1:]:
-                cols.append((F.col(f).cast("string") == F.lit(lev)).cast("double"))
-                names.append(f"{f}{lev}")
-            present.append(F.col(f).isNotNull())
-        for c in m.numeric:
-            cols.append(_clean(F.col(c)))
-            names.append(c)
-            present.append(_clean(F.col(c)).isNotNull())
-        y = _clean(F.col(m.outcome))
-        cond = reduce(lambda a, b: a & b, present, y.isNotNull())
-        if m.where:
-            cond = cond & F.coalesce(F.expr(m.where), F.lit(False))
-        parts.append((m.spec_id, cond, y, cols))
-        terms[m.spec_id] = names
-        width = max(width, len(cols))
-    # One pass over the frame: each row is copied once per model it belongs to.
-    stacked = base.select(F.explode(F.array(*[
-        F.when(cond, F.struct(F.lit(sid).alias("spec_id"), y.alias("y"),
-                              F.array(*cols, *[F.lit(0.0)] * (width - len(cols))).alias("xs")))
-        for sid, cond, y, cols in parts])).alias("_r")).filter(F.col("_r").isNotNull())
-    stacked = stacked.select(F.col("_r.spec_id").alias("spec_id"), F.col("_r.y").alias("y"),
-                             *[F.col("_r.xs")[i].alias(f"x{i}") for i in range(width)])
-    return stacked, terms, width
-
-
-def _gram(stacked: DataFrame, width: int) -> DataFrame:
-    x = [F.col(f"x{i}") for i in range(width)]
-    y = F.col("y")
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("Sy"), F.sum(y * y).alias("Syy")]
-    aggs += [F.sum(x[i] * x[j]).alias(f"G{i}_{j}") for j in range(width) for i in range(j + 1)]
-    aggs += [F.sum(x[i] * y).alias(f"Xy{i}") for i in range(width)]
-    return grouped_sums(stacked, ["spec_id"], aggs)
-
-
-def _solve(r: dict, names: list[str]):
-    m = len(names)
-    n = int(r["n"])
-    G = np.zeros((m, m))
-    for j in range(m):
-        for i in range(j + 1):
-            G[i, j] = G[j, i] = float(r[f"G{i}_{j}"])
-    Xy = np.array([float(r[f"Xy{i}"]) for i in range(m)])
+    for (regressors, factors, where, derived), group in alike.items():
+        base = frame.withColumns({name: F.expr(e) for name, e in derived}) if derived else frame
+        value = {c: F.lit(1.0) if c in factors else _clean(F.col(c)) for c in regressors}
+        level = {c: F.col(c).cast("string") if c in factors else F.lit("") for c in regressors}
+        complete = reduce(lambda a, c: a & value[c].isNotNull() & level[c].isNotNull(), regressors,
+                          F.coalesce(F.expr(where), F.lit(False)) if where else F.lit(True))
+        terms = [term(0, F.lit(""), F.lit(1.0)), *[term(i + 1, level[c], value[c]) for i, c in enumerate(regressors)]]
+        outcomes = F.explode(F.array(*[F.struct(F.lit(m.spec_id).alias("spec_id"), _clean(F.col(m.outcome)).alias("y")) for m in group]))
+        rows = base.filter(complete).select(F.array(*terms).alias("x"), outcomes.alias("m")).filter("m.y is not null")
+        parts.append(rows.select("m.spec_id", F.concat("x", F.array(term(len(regressors) + 1, F.lit(""), F.col("m.y")))).alias("x")))
+    stacked = reduce(DataFrame.unionByName, parts)
+    pairs = F.flatten(F.transform("x", lambda a: F.transform(F.filter("x", lambda b: b["k"] >= a["k"]), lambda b: F.struct(
+        a["k"].alias("ka"), a["l"].alias("la"), b["k"].alias("kb"), b["l"].alias("lb"), (a["v"] * b["v"]).alias("v")))))
+    return stacked.select("spec_id", F.explode(pairs).alias("p")).groupBy("spec_id", "p.ka", "p.la", "p.kb", "p.lb") \
+        .agg(F.sum("p.v").alias("s"))
+
+
+def _solve(pdf: pd.DataFrame, models: dict[str, OLSModel]):
+    """Term names and the fit of one model from its sums of products."""
+    model = models[pdf.spec_id.iloc[0]]
+    last = len(model.regressors) + 1
+    sums = {((r.ka, r.la), (r.kb, r.lb)): float(r.s) for r in pdf.itertuples()}
+    present = sorted({t for pair in sums for t in pair if t[0] < last})
+    baseline = {k: min(level for other, level in present if other == k)
+                for k, _ in present if k and model.regressors[k - 1] in model.factors}
+    terms = [t for t in present if baseline.get(t[0]) != t[1]]
+    names = ["(Intercept)" if k == 0 else model.regressors[k - 1] + level for k, level in terms]
+    G = np.array([[sums.get((min(a, b), max(a, b)), 0.0) for b in terms] for a in terms])
+    y, one = (last, ""), (0, "")
+    Xy = np.array([sums.get((t, y), 0.0) for t in terms])
+    n, Sy, Syy = int(sums[one, one]), sums[one, y], sums[y, y]
+    m = len(terms)
     kept = _keep_independent(G, 1e-7)
     k = len(kept)
     beta = np.full(m, np.nan)
     se = np.full(m, np.nan)
-    if k == 0 or n <= 0:
-        return beta, se, n, k, float("nan"), float("nan"), float("nan")
-    Gk = G[np.ix_(kept, kept)]
-    Gi = np.linalg.inv(Gk)
+    Gi = np.linalg.inv(G[np.ix_(kept, kept)])
     b = Gi @ Xy[kept]
-    rss = max(float(r["Syy"]) - float(b @ Xy[kept]), 0.0)
-    tss = float(r["Syy"]) - float(r["Sy"]) ** 2 / n
+    rss = max(Syy - float(b @ Xy[kept]), 0.0)
+    tss = Syy - Sy ** 2 / n
     dof = n - k
     sigma2 = rss / dof if dof > 0 else float("nan")
     beta[kept] = b
     se[kept] = np.sqrt(np.maximum(np.diag(Gi) * sigma2, 0.0)) if dof > 0 else np.nan
-    return beta, se, n, k, rss, tss, dof
+    return names, beta, se, n, k, rss, tss, dof
 
 
-def _coef_solver(terms: dict[str, list[str]]):
+def _coef_solver(models: dict[str, OLSModel]):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        r = pdf.to_dict("records")[0]
-        names = terms[r["spec_id"]]
-        beta, se, n, k, rss, tss, dof = _solve(r, names)
+        spec_id = pdf.spec_id.iloc[0]
+        names, beta, se, n, k, rss, tss, dof = _solve(pdf, models)
         r2 = 1.0 - rss / tss if tss and tss > 0 else float("nan")
         out = []
         for i, name in enumerate(names):
             b, s = beta[i], se[i]
             ok = np.isfinite(b) and np.isfinite(s) and s > 0
             t = b / s if ok else float("nan")
-            out.append((r["spec_id"], name, None if not np.isfinite(b) else float(b),
+            out.append((spec_id, name, None if not np.isfinite(b) else float(b),
                         None if not np.isfinite(s) else float(s), float(t) if ok else None,
                         t_two_sided_p(t, dof) if ok else None, n, None if math.isnan(r2) else r2, i))
         return pd.DataFrame(out, columns=[f.name for f in COEF_SCHEMA.fields])
@@ -176,11 +140,10 @@ def _coef_solver(terms: dict[str, list[str]]):
     return solve
 
 
-def _fit_solver(terms: dict[str, list[str]]):
+def _fit_solver(models: dict[str, OLSModel]):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        r = pdf.to_dict("records")[0]
-        beta, se, n, k, rss, tss, dof = _solve(r, terms[r["spec_id"]])
-        vals = dict(spec_id=r["spec_id"], n=n, k=k, r_squared=None, adj_r_squared=None, loglik=None,
+        _, _, _, n, k, rss, tss, dof = _solve(pdf, models)
+        vals = dict(spec_id=pdf.spec_id.iloc[0], n=n, k=k, r_squared=None, adj_r_squared=None, loglik=None,
                     aic=None, bic=None, f_statistic=None, rmse=None)
         if n > 0 and k > 0 and rss == rss:
             r2 = 1.0 - rss / tss if tss > 0 else float("nan")
@@ -200,13 +163,12 @@ def _fit_solver(terms: dict[str, list[str]]):
 def ols(frame: DataFrame, models: Sequence[OLSModel]) -> DataFrame:
     """Coefficient rows: ``spec_id, term, estimate, std_error, t_value,
     p_value, n, r_squared``; aliased terms have null values."""
-    stacked, terms, width = _design(frame, models)
-    coefs = _gram(stacked, width).groupBy("spec_id").applyInPandas(_coef_solver(terms), COEF_SCHEMA)
-    return coefs
+    by_id = {m.spec_id: m for m in models}
+    return _products(frame, models).groupBy("spec_id").applyInPandas(_coef_solver(by_id), COEF_SCHEMA)
 
 
 def ols_fit_statistics(frame: DataFrame, models: Sequence[OLSModel]) -> DataFrame:
     """One row per model: n, k, R², adjusted R², log-likelihood, AIC, BIC, F, RMSE."""
-    stacked, terms, width = _design(frame, models)
-    return _gram(stacked, width).groupBy("spec_id").applyInPandas(_fit_solver(terms), FIT_SCHEMA)
+    by_id = {m.spec_id: m for m in models}
+    return _products(frame, models).groupBy("spec_id").applyInPandas(_fit_solver(by_id), FIT_SCHEMA)
 

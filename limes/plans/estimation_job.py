@@ -189,7 +189,7 @@ def ols_model(sample: str, outcome: str) -> OLSModel:
     group = (f"CASE WHEN label IN ({_in(treated)}) THEN 'treatment' "
              f"WHEN label IN ({_in(control)}) THEN 'control' END")
     col = f"Grupos__{sample}"
-    return OLSModel(f"{sample}:{outcome}", outcome, OLS_NUMERIC, (col, "arcos"),
+    return OLSModel(f"{sample}:{outcome}", outcome, (col, *OLS_NUMERIC, "arcos"), (col, "arcos"),
                     where=f"{col} IS NOT NULL", derived=((col, group),))
 
 

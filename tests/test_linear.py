@@ -7,7 +7,7 @@ from tests.fixtures import rd_fixture
 
 def test_ols_matches_least_squares_and_reports_aliased_terms(spark, root0001):
     fx = rd_fixture(spark, root0001).cache()
-    model = OLSModel("m", "y", ("x", "z", "z2"), ("region",), where="k % 7 <> 3")
+    model = OLSModel("m", "y", ("region", "x", "z", "z2"), ("region",), where="k % 7 <> 3")
     coefs = {r.term: r for r in ols(fx, [model]).collect()}
     pdf = fx.toPandas()
     pdf = pdf[pdf.k % 7 != 3]
