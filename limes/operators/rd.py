@@ -327,16 +327,21 @@ def _solve_effects(pdf: pd.DataFrame) -> pd.DataFrame:
     if set(rows) != {"left", "right"}:
         return finish("empty side")
     for r in rows.values():
-        if _get(r, "n_eff_h") < p + 1 or _get(r, "n_eff_b") < q + 1:
+        if _get(r, "n_eff_h") < p + 1:
             return finish("too few effective rows")
+    # The conventional estimate needs p + 1 rows a side; the correction, one order up, one more.
+    corrected = all(_get(r, "n_eff_b") >= q + 1 for r in rows.values())
     gamma = np.array(list(first["gamma"])[:ncov], dtype=float) if ncov else np.zeros(0)
     res = {}
     for side, r in rows.items():
         Gp = _hankel([_get(r, f"Sh{k}") for k in range(2 * p + 1)], p + 1)
         Gq = _hankel([_get(r, f"Sb{k}") for k in range(2 * q + 1)], q + 1)
-        Gpi, Gqi = _inv(Gp), _inv(Gq)
-        if Gpi is None or Gqi is None:
+        Gpi, Gqi = _inv(Gp), _inv(Gq) if corrected else None
+        if Gpi is None:
             return finish("singular design")
+        corrected = Gqi is not None
+        if not corrected:
+            Gqi = np.zeros_like(Gq)
         Th = np.array([_get(r, f"Thy{k}") - sum(gamma[j] * _get(r, f"Thz{k}_{j}") for j in range(ncov))
                        for k in range(p + 1)])
         Tb = np.array([_get(r, f"Tby{k}") - sum(gamma[j] * _get(r, f"Tbz{k}_{j}") for j in range(ncov))
@@ -362,8 +367,10 @@ def _solve_effects(pdf: pd.DataFrame) -> pd.DataFrame:
     v_rb = res["right"][3] + res["left"][3]
     se = math.sqrt(v_cl) if v_cl >= 0 else float("nan")
     se_rb = math.sqrt(v_rb) if v_rb >= 0 else float("nan")
-    out.update(estimate=est, se=se, p_value=normal_two_sided_p(est / se) if se > 0 else None,
-               estimate_bc=est_bc, se_robust=se_rb,
+    out.update(estimate=est, se=se, p_value=normal_two_sided_p(est / se) if se > 0 else None)
+    if not corrected:
+        return finish("no bias correction")
+    out.update(estimate_bc=est_bc, se_robust=se_rb,
                p_robust=normal_two_sided_p(est_bc / se_rb) if se_rb > 0 else None,
                ci_low=est_bc - Z975 * se_rb, ci_high=est_bc + Z975 * se_rb)
     return finish("ok")
@@ -388,7 +395,7 @@ def _estimate_with_bandwidths(plan: _Plan, bw: DataFrame) -> DataFrame:
     two = _pass_two(rows, gamma, plan.P, plan.K, plan.n_specs)
     sums = one_info.join(two, ["spec_id", "side"], "left").join(gamma, "spec_id", "left")
     # Specs without any complete row still get a result row.
-    missing = info.join(one.select("spec_id").distinct(), "spec_id", "left_anti") \
+    missing = info.join(one_info.select("spec_id").distinct(), "spec_id", "left_anti") \
         .withColumn("side", F.lit("left")).withColumn("gamma", F.array().cast("array<double>"))
     sums = sums.unionByName(missing, allowMissingColumns=True)
     return sums.groupBy("spec_id").applyInPandas(_solve_effects, RESULT_SCHEMA)

@@ -63,9 +63,10 @@ def label_rings(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     for _ in range(max_rounds):
         step = cur.alias("a").join(cur.alias("b"), F.col("a.nxt") == F.col("b.id")).select(
             F.col("a.id").alias("id"), F.col("b.nxt").alias("nxt"),
-            F.least(F.col("a.lab"), F.col("b.lab")).alias("lab"), (F.col("b.nxt") == F.col("a.nxt")).alias("_same"),
+            F.least(F.col("a.lab"), F.col("b.lab")).alias("lab"),
             (F.col("a.lab") != F.least(F.col("a.lab"), F.col("b.lab"))).alias("_changed")).checkpoint(eager=True)
-        done = step.filter(F.col("_changed") | ~F.col("_same")).limit(1).count() == 0
+        # Ids are distinct, so labels stand still only once every edge has seen its whole ring.
+        done = step.filter("_changed").limit(1).count() == 0
         cur = step.select("id", "nxt", "lab")
         if done:
             break
@@ -90,7 +91,8 @@ def simplify_coverage(polygons: DataFrame, id_col: str, keep: float = 0.01, geom
     border shared by two units has the same neighbours in both rings, so both
     keep or drop it together and shared borders stay shared. Junctions, where
     the set of units owning the adjacent edges changes, are always kept, and
-    every ring keeps at least its three best vertices, so no shape vanishes.
+    every ring keeps at least its three best vertices, so no shape vanishes. A
+    vertex that any ring keeps stays in all rings that have it.
     The score threshold is one global quantile of all scores.
     """
     p = polygons.select(F.col(id_col).alias("_id"), F.posexplode(geom).alias("part", "_rings"))
@@ -124,7 +126,9 @@ def simplify_coverage(polygons: DataFrame, id_col: str, keep: float = 0.01, geom
     threshold = pts.agg(F.percentile_approx("score", 1.0 - keep, accuracy).alias("_t"))
     w = Window.partitionBy("_id", "part", "ring").orderBy(F.desc("score"), "seq")
     pts = with_totals(pts, threshold).withColumn("_rank", F.row_number().over(w))
-    kept = pts.filter(junction | (F.col("score") >= F.col("_t")) | (F.col("_rank") <= 3))
+    wanted = junction | (F.col("score") >= F.col("_t")) | (F.col("_rank") <= 3)
+    pts = pts.withColumn("_kept", F.max(wanted).over(Window.partitionBy("x", "y")))
+    kept = pts.filter("_kept")
     ring = kept.groupBy("_id", "part", "ring").agg(
         F.array_sort(F.collect_list(F.struct("seq", F.struct(F.col("x").alias("lon"), F.col("y").alias("lat")).alias("p"))))
         .alias("_s"), F.first("_n").alias("_n"))
