@@ -12,22 +12,23 @@ from limes.operators.indicators import COVARIATES
 from limes.plans.indicator_job import municipal_table
 from limes.plans.spatial_job import design_for
 from limes.sources.sinks import run_folder
+from limes.sources.tables import table_stamps
 
 FRAME_COLUMNS = ["id_municipio", "arcos", "label", "distancia_fronteira_interior", "mortes_violentas",
                  "dummy_arco_central", "dummy_arco_norte", "dummy_arco_sul", "Grupos", "Grupo"]
 
 
-_FRAMES: dict[tuple[str, str], DataFrame] = {}
+_FRAMES: dict[tuple, DataFrame] = {}
 
 
 def analysis_frame(spark: SparkSession, root: str) -> DataFrame:
     """Every column of the design table (polygons dropped) and of the municipal
     table, with arc dummies and the treatment schemes.
 
-    Checkpointed once per application and root, since every estimation and
-    descriptive job of a run starts from it.
+    Checkpointed once per application and state of the tables' files, since
+    every estimation and descriptive job of a run starts from it.
     """
-    key = (spark.sparkContext.applicationId, root)
+    key = (spark.sparkContext.applicationId, table_stamps(spark, root))
     if key not in _FRAMES:
         design = design_for(spark, root).design.drop("geom")
         muni = municipal_table(spark, root).drop("nome", "sigla_uf").filter(F.col("id_municipio").isNotNull())

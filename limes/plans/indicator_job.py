@@ -38,8 +38,10 @@ def split_death_records(deaths: DataFrame, out: str) -> DataFrame:
     tagged = deaths.withColumn("reason", ind.death_record_reason(deaths)).withColumn(
         "quality", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     tagged.write.mode("overwrite").partitionBy("quality").parquet(out)
-    schema = T.StructType(list(SCHEMAS["death_counts"].fields) + [T.StructField("reason", T.StringType())])
-    return deaths.sparkSession.read.schema(schema).parquet(f"{out}/quality=quarantine")
+    text = [T.StructField(name, T.StringType()) for name in ("reason", "quality")]
+    schema = T.StructType(list(SCHEMAS["death_counts"].fields) + text)
+    # The parent folder is there even when no row is quarantined; the filter reads one partition.
+    return deaths.sparkSession.read.schema(schema).parquet(out).filter("quality = 'quarantine'").drop("quality")
 
 
 def quarantine_death_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

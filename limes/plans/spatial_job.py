@@ -18,7 +18,7 @@ from limes.operators import design as dz
 from limes.operators import spatial as sp
 from limes.session import checkpoint_dir
 from limes.sources.sinks import run_folder
-from limes.sources.tables import Tables
+from limes.sources.tables import table_stamps, Tables
 
 STRIP_DISTANCE_M = 150000.0
 COUNTRY_DISTANCE_M = 5000.0
@@ -158,14 +158,14 @@ class SpatialDesign:
         return self.spark.read.parquet(f"{out}/design")
 
 
-_DESIGNS: dict[tuple[str, str], SpatialDesign] = {}
+_DESIGNS: dict[tuple, SpatialDesign] = {}
 
 
 def design_for(spark: SparkSession, root: str) -> SpatialDesign:
     """The design stages of ``root`` for this application, built once: later
     jobs of the same run reuse the checkpointed stages instead of redoing the
-    spatial joins."""
-    key = (spark.sparkContext.applicationId, root)
+    spatial joins. Stages made from files that have changed since are not reused."""
+    key = (spark.sparkContext.applicationId, table_stamps(spark, root))
     if key not in _DESIGNS:
         _DESIGNS[key] = SpatialDesign(spark, root)
     return _DESIGNS[key]

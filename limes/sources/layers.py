@@ -3,7 +3,8 @@
 
 The two files of a layer are matched by an equi-join on their stem, and each
 layer is decoded inside a task. Shells are the clockwise rings of a record;
-each counter-clockwise ring is a hole of the shell before it. Attributes are
+each counter-clockwise ring is a hole of the smallest shell that holds its
+first vertex, wherever it stands. A deleted record is left out with its shape. Attributes are
 typed by position with the given schema; coordinates are taken as WGS84
 longitude and latitude.
 """
@@ -24,6 +25,15 @@ def _signed_area(ring) -> float:
     return sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in zip(ring, ring[1:] + ring[:1])) / 2.0
 
 
+def _holds(ring, point) -> bool:
+    """Whether a closed ring encloses a point, by crossings of a ray."""
+    (x, y), inside = point, False
+    for (x1, y1), (x2, y2) in zip(ring, ring[1:] + ring[:1]):
+        if (y1 > y) != (y2 > y) and x < x1 + (y - y1) * (x2 - x1) / (y2 - y1):
+            inside = not inside
+    return inside
+
+
 def shp_polygons(content: bytes) -> list:
     """Polygons of a ``.shp`` file in record order (None for a null shape)."""
     out = []
@@ -40,19 +50,20 @@ def shp_polygons(content: bytes) -> list:
         starts = list(struct.unpack(f"<{nparts}i", body[44:44 + 4 * nparts]))
         coords = struct.unpack(f"<{2 * npoints}d", body[44 + 4 * nparts:44 + 4 * nparts + 16 * npoints])
         pts = list(zip(coords[0::2], coords[1::2]))
-        parts = []
-        for a, b in zip(starts, starts[1:] + [npoints]):
-            ring = pts[a:b]
-            if _signed_area(ring) <= 0 or not parts:
-                parts.append([ring])
+        rings = [pts[a:b] for a, b in zip(starts, starts[1:] + [npoints])]
+        parts = [[ring] for ring in rings if _signed_area(ring) <= 0]
+        for hole in (ring for ring in rings if _signed_area(ring) > 0):
+            around = [part for part in parts if _holds(part[0], hole[0])]
+            if around:
+                min(around, key=lambda part: abs(_signed_area(part[0]))).append(hole)
             else:
-                parts[-1].append(ring)
+                parts.append([hole])  # a shell written in the wrong direction
         out.append([[[{"lon": x, "lat": y} for x, y in ring] for ring in part] for part in parts])
     return out
 
 
-def dbf_records(content: bytes) -> list[list[str | None]]:
-    """Attribute records of a ``.dbf`` file as text, in record order."""
+def dbf_records(content: bytes) -> list[list[str | None] | None]:
+    """Attribute records of a ``.dbf`` file as text, in record order; None for a deleted one."""
     n, header, size = struct.unpack("<IHH", content[4:12])
     fields = []
     off = 32
@@ -63,6 +74,7 @@ def dbf_records(content: bytes) -> list[list[str | None]]:
     for r in range(n):
         rec = content[header + r * size: header + (r + 1) * size]
         if rec[:1] == b"*":
+            out.append(None)
             continue
         vals, p = [], 1
         for length in fields:
@@ -98,7 +110,9 @@ def read_layers(spark: SparkSession, folder: str, schema: T.StructType, geom: st
                 polys = shp_polygons(rec["shp"])
                 attrs = dbf_records(rec["dbf"])
                 name = rec["stem"].rsplit("/", 1)[-1]
-                for i, (poly, vals) in enumerate(zip(polys, attrs)):
+                for i, (poly, vals) in enumerate(zip(polys, attrs, strict=True)):
+                    if vals is None:
+                        continue
                     row = {"layer": name, "record": i, geom: poly}
                     for k, f in enumerate(fields):
                         row[f.name] = _typed(vals[k] if k < len(vals) else None, f.dataType)

@@ -10,20 +10,22 @@ from pyspark.sql import types as T
 from limes.session import checkpoint_dir
 
 
+#: Values come back as they were: the writer trims white space unless told not to.
+EXACT = {"header": True, "nullValue": "NA", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """CSV with a header; missing values written as ``NA``."""
-    df.write.mode(mode).option("header", True).option("nullValue", "NA").option("escape", '"').csv(path)
+    df.write.mode(mode).options(**EXACT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("nullValue", "NA")
-            .option("escape", '"').csv(path))
+    return spark.read.schema(schema).options(**EXACT).csv(path)
 
 
 def write_by_category(df: DataFrame, path: str, column: str, mode: str = "overwrite") -> None:
     """One CSV folder per value of ``column`` in a single pass; a null value gets its own folder."""
-    df.write.mode(mode).partitionBy(column).option("header", True).option("nullValue", "NA") \
-        .option("escape", '"').csv(path)
+    df.write.mode(mode).partitionBy(column).options(**EXACT).csv(path)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -88,6 +88,20 @@ def read_vintage(spark: SparkSession, root: str, name: str, year: int) -> DataFr
     return read_table(spark, root, name).filter(F.col("year") == F.lit(year))
 
 
+def table_stamps(spark: SparkSession, root: str) -> tuple:
+    """Name, size and time of every file of the study tables under ``root``:
+    equal stamps mean that results made from them still hold."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    store, out = folder.getFileSystem(spark._jsc.hadoopConfiguration()), []
+    for table in store.listStatus(folder):
+        if table.getPath().getName().removesuffix(".parquet") in SCHEMAS:
+            files = store.listFiles(table.getPath(), True)
+            while files.hasNext():
+                f = files.next()
+                out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, root).death_counts`` scans that table."""
 

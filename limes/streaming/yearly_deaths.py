@@ -9,8 +9,9 @@ twice.
 * ``maintain_violent_deaths`` streams death records from a folder. The
   running sums per (unit, year) live in the stream's state store under its
   checkpoint; each micro-batch emits the keys it changed (late records
-  included, so a year loaded years later is updated) and writes them into
-  version ``batch id``, built from the last version before it.
+  included, so a year loaded years later is updated). The saved table keeps
+  the stream's part of each count in a column of its own, so batch loads and
+  stream batches may follow each other in any order.
 * ``merge_load`` adds one batch load of records to the saved table by
   (unit, year); a load id already in the table is skipped.
 """
@@ -26,6 +27,8 @@ from limes.sources.tables import SCHEMAS
 
 KEYS = ["id_municipio", "ano"]
 VALUE = "mortes_violentas"
+#: The part of a count that came from the stream.
+STREAMED = "streamed"
 
 
 def violent_rows(deaths: DataFrame) -> DataFrame:
@@ -63,8 +66,8 @@ def _version_path(table: str, v: int) -> str:
     return f"{table.rstrip('/')}/version={v:012d}"
 
 
-def _latest(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    vs = [v for v in _versions(spark, table) if before is None or v < before]
+def _latest(spark: SparkSession, table: str) -> int | None:
+    vs = _versions(spark, table)
     return vs[-1] if vs else None
 
 
@@ -73,7 +76,7 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     v = _latest(spark, table)
     if v is None:
         raise FileNotFoundError(f"no committed version under {table}")
-    return spark.read.parquet(f"{_version_path(table, v)}/data")
+    return spark.read.parquet(f"{_version_path(table, v)}/data").select(*KEYS, VALUE)
 
 
 def _loads(spark: SparkSession, table: str, v: int | None) -> DataFrame:
@@ -84,13 +87,13 @@ def _loads(spark: SparkSession, table: str, v: int | None) -> DataFrame:
 
 def _write_version(spark: SparkSession, table: str, v: int, data: DataFrame, loads: DataFrame) -> None:
     path = _version_path(table, v)
-    data.select(*KEYS, VALUE).write.mode("overwrite").parquet(f"{path}/data")
+    data.select(*KEYS, VALUE, STREAMED).write.mode("overwrite").parquet(f"{path}/data")
     loads.select("load_id").distinct().write.mode("overwrite").parquet(f"{path}/loads")
 
 
 def save_initial(spark: SparkSession, table: str, deaths: DataFrame, load_id: str) -> None:
     """Start a saved table from a first load of records (version 0)."""
-    _write_version(spark, table, 0, yearly_counts(deaths),
+    _write_version(spark, table, 0, yearly_counts(deaths).withColumn(STREAMED, F.lit(0).cast("bigint")),
                    spark.createDataFrame([(load_id,)], "load_id string"))
 
 
@@ -110,28 +113,31 @@ def merge_load(spark: SparkSession, table: str, deaths: DataFrame, load_id: str)
     current = spark.read.parquet(f"{_version_path(table, v)}/data")
     delta = yearly_counts(deaths).withColumnRenamed(VALUE, "_add")
     merged = current.join(delta, KEYS, "full_outer").select(
-        *KEYS, (F.coalesce(F.col(VALUE), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).cast("bigint").alias(VALUE))
+        *KEYS, (F.coalesce(F.col(VALUE), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).cast("bigint").alias(VALUE),
+        F.coalesce(STREAMED, F.lit(0)).cast("bigint").alias(STREAMED))
     _write_version(spark, table, v + 1, merged,
                    loads.unionByName(spark.createDataFrame([(load_id,)], "load_id string")))
     return True
 
 
 # ---------------------------------------------------------------- streaming
-def _upsert_batch(table: str):
+def _upsert_batch(table: str, checkpoint: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = batch_id + 1  # version 0 is left for an initial load
-        prev = _latest(spark, table, before=version)
-        changed = batch.select(*KEYS, F.col(VALUE).cast("bigint").alias(VALUE))
-        if prev is None:
-            data = changed
-            loads = spark.createDataFrame([], "load_id string")
+        spark, load = batch.sparkSession, f"{checkpoint}#{batch_id}"
+        last = _latest(spark, table)
+        loads = _loads(spark, table, last)
+        if loads.filter(F.col("load_id") == load).limit(1).count() > 0:
+            return  # written before the stream stopped
+        now = batch.select(*KEYS, F.col(VALUE).cast("bigint").alias("_now"))
+        if last is None:
+            data = now.select(*KEYS, F.col("_now").alias(VALUE), F.col("_now").alias(STREAMED))
         else:
-            old = spark.read.parquet(f"{_version_path(table, prev)}/data")
-            data = old.join(changed.select(*KEYS), KEYS, "left_anti").unionByName(changed)
-            loads = _loads(spark, table, prev)
-        loads = loads.unionByName(spark.createDataFrame([(f"stream-batch-{batch_id}",)], "load_id string"))
-        _write_version(spark, table, version, data, loads)
+            old = spark.read.parquet(f"{_version_path(table, last)}/data")
+            streamed = F.coalesce("_now", STREAMED)
+            other = F.coalesce(VALUE, F.lit(0)) - F.coalesce(STREAMED, F.lit(0))
+            data = old.join(now, KEYS, "full_outer").select(*KEYS, (other + streamed).alias(VALUE), streamed.alias(STREAMED))
+        _write_version(spark, table, 0 if last is None else last + 1, data,
+                       loads.unionByName(spark.createDataFrame([(load,)], "load_id string")))
 
     return write
 
@@ -149,4 +155,4 @@ def maintain_violent_deaths(spark: SparkSession, source: str, table: str, checkp
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     counts = violent_rows(reader.parquet(source)).groupBy(*KEYS).agg(F.sum("_n").alias(VALUE))
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(_upsert_batch(table)).trigger(availableNow=True).start())
+            .foreachBatch(_upsert_batch(table, checkpoint)).trigger(availableNow=True).start())
