@@ -13,6 +13,8 @@ from limes.llm.labelled import labelled_sample
 from limes.llm.texts import Grams, slices
 
 GRAM, BITS = 3, 16
+#: Runs of buckets in which tasks hand over their counts.
+PARTS = 64
 #: Trusted documents that the target model is estimated from at most.
 TRUSTED_DOCUMENTS = 20_000
 #: Lowest mean log ratio, trusted over raw, of a text's n-grams.
@@ -41,19 +43,36 @@ def statistics(text: str) -> tuple[int, ...]:
 
 
 def gram_counts(docs: DataFrame) -> np.ndarray:
-    """How often each hashed n-gram occurs in all texts; each task adds up its own part first."""
+    """How often each hashed n-gram occurs in all texts.
+
+    Each task adds up its own texts and returns its counts in ``PARTS`` runs
+    of buckets, one row each; the runs of all tasks are then added in as many places.
+    """
+    width = (1 << BITS) // PARTS
 
     def count(batches):
         total = np.zeros(1 << BITS, np.int64)
         for _, texts in slices(batches):
             total += np.bincount(Grams(texts, GRAM).buckets(GRAM, BITS), minlength=1 << BITS)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["bucket", "n"])
-
-    out = np.zeros(1 << BITS)
-    found = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    out[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
-    return out
+        yield rows(dict(enumerate(total.reshape(PARTS, width))))
+
+    def add(batches):
+        total = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
+                total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        yield rows(total)
+
+    def rows(total):
+        runs = [run.tobytes() for run in total.values()]
+        return pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(runs, pa.binary())], ["part", "counts"])
+
+    schema = "part int, counts binary"
+    found = docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema)
+    out = np.zeros((PARTS, width))
+    for part, counts in found.collect():
+        out[part] = np.frombuffer(counts, np.int64)
+    return out.ravel()
 
 
 def log_ratios(trusted: DataFrame, raw: DataFrame) -> np.ndarray:
