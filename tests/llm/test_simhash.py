@@ -66,3 +66,12 @@ def test_large_buckets_are_cut_without_losing_links(spark):
     from limes.llm.components import connected_components
     out = connected_components(simhash.fingerprint_links(prints, 3, block=4)).collect()
     assert {r.node for r in out} == set(chain) and {r.component for r in out} == {0}
+
+
+def test_one_document_of_each_group_stays(spark):
+    # Invented documents: two groups of copies, a lone text and a row without an id.
+    rows = [(3, "a b c d"), (1, "A b c d"), (2, None), (5, ""), (4, "lone text here"), (None, "a b c d")]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], SCHEMA)
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(kept.collect(), key=str) == sorted(docs.where("doc_id in (1, 2, 4) or doc_id is null").collect(), key=str)
