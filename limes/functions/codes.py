@@ -20,6 +20,8 @@ def expand_ranges(ranges) -> list[str]:
 
 
 VIOLENT_CAUSE_PREFIXES = expand_ranges(VIOLENT_CAUSE_RANGES)
+# Assault alone (X85-Y09), the health services' count of homicides.
+ASSAULT_CAUSE_PREFIXES = expand_ranges([("X", 85, 99), ("Y", 0, 9)])
 
 
 def has_prefix(code: Column, prefixes: list[str]) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limes.functions.codes import is_violent_cause
+from limes.functions.codes import ASSAULT_CAUSE_PREFIXES, has_prefix, is_violent_cause
 
 # Municipal indicators of the event sheet: output column, event label, measure.
 MUNICIPAL_INDICATORS = [
@@ -117,6 +117,37 @@ def resolve_names(rows: DataFrame, directory: DataFrame) -> DataFrame:
     return joined.select("sigla_uf", "nome", "id_municipio", *other)
 
 
+def plain_name(name: Column) -> Column:
+    """A name without outer white space, comparing equal whatever its case and diacritics."""
+    return F.collate(F.regexp_replace(name, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""), "UNICODE_CI_AI")
+
+
+def reconciled_homicides(events: DataFrame, deaths: DataFrame, directory: DataFrame) -> DataFrame:
+    """Police homicide victims and health assault deaths per ``id_municipio, ano``.
+
+    Only years that both tables hold are counted. Police rows find their unit
+    by state and name; those with no name, an unknown one or one that several
+    units of the state share stay under a null unit, so nothing is lost. Both
+    sources are summed before they meet, which keeps a frequent name one row.
+    """
+    year = F.year("data_referencia")
+    years = events.select(year.alias("ano")).distinct().join(deaths.select("ano").distinct(), "ano")
+    names = directory.groupBy(F.col("sigla_uf").alias("uf"), plain_name(F.col("nome")).alias("_name")) \
+        .agg(F.min("id_municipio").alias("id_municipio"), F.max("id_municipio").alias("_last")) \
+        .filter(F.col("id_municipio") == F.col("_last")).drop("_last")
+    police = events.filter(F.col("evento") == "Intentional homicide") \
+        .groupBy("uf", "municipio", year.alias("ano")).agg(F.sum("total_vitimas").alias("victims")) \
+        .withColumn("_name", plain_name(F.col("municipio"))).join(names, ["uf", "_name"], "left") \
+        .select("id_municipio", "ano", "victims", F.lit(0).cast("long").alias("deaths"))
+    health = deaths.filter(has_prefix(F.col("causa_basica"), ASSAULT_CAUSE_PREFIXES)) \
+        .groupBy("id_municipio", "ano").agg(F.sum("numero_obitos").alias("deaths")) \
+        .select("id_municipio", "ano", F.lit(0.0).alias("victims"), "deaths")
+    both = police.unionByName(health).join(years, "ano", "left_semi").groupBy("id_municipio", "ano").agg(
+        F.coalesce(F.sum("victims"), F.lit(0.0)).alias("police_victims"),
+        F.coalesce(F.sum("deaths"), F.lit(0)).cast("long").alias("health_deaths"))
+    return both.withColumn("difference", F.col("police_victims") - F.col("health_deaths"))
+
+
 def latest_population(population: DataFrame, year: int) -> DataFrame:
     """Population of each unit in ``year``; exact copies collapse to one row."""
     return (population.filter(F.col("ano") == F.lit(year))

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from limes.functions.codes import VIOLENT_CAUSE_PREFIXES
 from limes.operators import indicators as ind
+from limes.operators.relational import natural_left_join
 from limes.sources.sinks import read_csv, run_folder, write_by_category, write_csv
 from limes.sources.tables import SCHEMAS, Tables
 
@@ -26,6 +27,26 @@ def violent_deaths_by_unit_year(spark: SparkSession, root: str) -> DataFrame:
         "id_municipio", "ano", "mortes_violentas")
 
 
+def reconcile_homicide_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Homicide victims reported by police beside assault deaths recorded by
+    health services, per unit and year, with their difference."""
+    t = Tables(spark, root)
+    return ind.reconciled_homicides(t.security_events, t.death_counts, t.unit_directory)
+
+
+def join_covariates_on_shared_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Municipal indicators joined to the covariate sheet on unit code and name,
+    the columns that the two tables share; both take their names from the directory."""
+    t = Tables(spark, root)
+    units = t.unit_directory.select("id_municipio", "id_municipio_6", "nome").distinct()
+    named = ind.resolve_names(ind.municipal_indicators(t.security_events), t.unit_directory).drop("nome") \
+        .join(units.drop("id_municipio_6"), "id_municipio", "left")
+    sheet = ind.parse_covariate_sheet(t.unit_covariates).drop("nome") \
+        .join(units, "id_municipio_6", "left").drop("id_municipio_6")
+    keys = ["id_municipio", "nome"]
+    return natural_left_join(named.select(*keys, *[c for c in named.columns if c not in keys]), sheet)
+
+
 def death_star_join(spark: SparkSession, root: str) -> DataFrame:
     """Death rows with state, unit and cause names, as the warehouse export had them."""
     t = Tables(spark, root)
@@ -240,6 +261,35 @@ FROM r LEFT JOIN p ON r.id_municipio = p.id_municipio
 LEFT JOIN c ON substr(r.id_municipio, 1, length(r.id_municipio) - 1) = c.id_municipio_6
 """
 
+RECONCILED_HOMICIDES_SQL = """
+WITH years AS (SELECT year(data_referencia) AS ano FROM security_events INTERSECT SELECT ano FROM death_counts),
+names AS (
+    SELECT sigla_uf, lower(strip_accents(regexp_replace(nome, '^\\s+|\\s+$', '', 'g'))) AS name, min(id_municipio) AS id_municipio
+    FROM unit_directory GROUP BY ALL HAVING count(DISTINCT id_municipio) = 1),
+police AS (
+    SELECT n.id_municipio, year(e.data_referencia) AS ano, e.total_vitimas AS victims, 0 AS deaths
+    FROM security_events e LEFT JOIN names n ON e.uf = n.sigla_uf
+     AND lower(strip_accents(regexp_replace(e.municipio, '^\\s+|\\s+$', '', 'g'))) = n.name
+    WHERE e.evento = 'Intentional homicide'),
+health AS (
+    SELECT id_municipio, ano, 0 AS victims, numero_obitos AS deaths FROM death_counts
+    WHERE substr(causa_basica, 1, 3) BETWEEN 'X85' AND 'X99' OR substr(causa_basica, 1, 3) BETWEEN 'Y00' AND 'Y09')
+SELECT id_municipio, CAST(ano AS INTEGER) AS ano, CAST(coalesce(sum(victims), 0) AS DOUBLE) AS police_victims,
+       CAST(coalesce(sum(deaths), 0) AS BIGINT) AS health_deaths,
+       CAST(coalesce(sum(victims), 0) - coalesce(sum(deaths), 0) AS DOUBLE) AS difference
+FROM (SELECT * FROM police UNION ALL SELECT * FROM health) WHERE ano IN (SELECT ano FROM years)
+GROUP BY id_municipio, ano
+"""
+
+COVARIATES_ON_SHARED_COLUMNS_SQL = f"""
+WITH u AS (SELECT DISTINCT id_municipio, id_municipio_6, nome FROM unit_directory),
+l AS (SELECT r.* REPLACE (u.nome AS nome) FROM ({RESOLVED_UNIT_NAMES_SQL}) r LEFT JOIN u USING (id_municipio)),
+s AS (SELECT c.* EXCLUDE (id_municipio_6, nome), u.id_municipio AS id, u.nome AS name
+      FROM ({PARSED_COVARIATE_SHEET_SQL}) c LEFT JOIN u USING (id_municipio_6))
+SELECT l.id_municipio, l.nome, l.* EXCLUDE (id_municipio, nome), s.* EXCLUDE (id, name)
+FROM l LEFT JOIN s ON l.id_municipio IS NOT DISTINCT FROM s.id AND l.nome IS NOT DISTINCT FROM s.name
+"""
+
 EVENTS_BY_CATEGORY_SQL = """
 SELECT evento, count(*) AS n FROM security_events GROUP BY evento
 """

@@ -14,6 +14,8 @@ CASES = [
     (job.parse_covariate_sheet, job.PARSED_COVARIATE_SHEET_SQL),
     (job.rates_per_100k, job.RATES_PER_100K_SQL),
     (job.build_municipal_indicators, job.MUNICIPAL_INDICATORS_SQL),
+    (job.reconcile_homicide_sources, job.RECONCILED_HOMICIDES_SQL),
+    (job.join_covariates_on_shared_columns, job.COVARIATES_ON_SHARED_COLUMNS_SQL),
     (job.split_events_by_category, job.EVENTS_BY_CATEGORY_SQL),
     (job.event_category_list, job.EVENT_CATEGORY_LIST_SQL),
 ]
