@@ -217,14 +217,11 @@ def _crossing_pairs(left_edges: DataFrame, right_edges: DataFrame) -> DataFrame:
     return j.filter((o1 * o2 < 0) & (o3 * o4 < 0)).select("id", "rid").distinct()
 
 
-def points_in_polygons(points: DataFrame, polygons: DataFrame, poly_id: str, geom: str = "geom",
-                       band_deg: float = 0.5) -> DataFrame:
-    """Pairs ``(id, rid)`` where a point of ``id`` lies inside polygon ``rid``.
+def _points_and_rings(points: DataFrame, polygons: DataFrame, poly_id: str, geom: str, band_deg: float) -> DataFrame:
+    """Each point beside the edges in its latitude band of every polygon whose bounding box holds it.
 
-    An id may have several points; each that lies inside gives a row.
-    Ray-crossing parity over all rings of the polygon (holes subtract). Only
-    polygons whose bounding box holds the point are tested, and each test
-    reads only the polygon's edges in the point's latitude band.
+    ``_crosses`` marks edges that a ray from the point crosses, ``_touches``
+    those that the point lies on (within a tenth of a micrometre).
     """
     c = F.col
     box = polygons.select(F.col(poly_id).alias("rid"), F.explode(F.flatten(F.flatten(geom))).alias("_p")) \
@@ -246,11 +243,35 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, poly_id: str, geo
     cand = cand.withColumn("_band", F.floor(c("lat") / band_deg).cast("long"))
     j = cand.join(e.select("rid", "_band", *SEGMENT), ["rid", "_band"])
     straddle = (c("lat1") > c("lat")) != (c("lat2") > c("lat"))
-    x_at = c("lon1") + (c("lat") - c("lat1")) * (c("lon2") - c("lon1")) / (c("lat2") - c("lat1"))
-    hits = j.filter(straddle & (c("lon") < x_at))
+    dx, dy = c("lon2") - c("lon1"), c("lat2") - c("lat1")
+    x_at = c("lon1") + F.try_divide((c("lat") - c("lat1")) * dx, dy)
+    beside = F.abs(dx * (c("lat") - c("lat1")) - dy * (c("lon") - c("lon1"))) <= F.greatest(F.abs(dx), F.abs(dy)) * 1e-12
+    touches = beside & c("lon").between(F.least("lon1", "lon2"), F.greatest("lon1", "lon2")) \
+        & c("lat").between(F.least("lat1", "lat2"), F.greatest("lat1", "lat2"))
+    return j.select("id", "lon", "lat", "rid", (straddle & (c("lon") < x_at)).alias("_crosses"), touches.alias("_touches"))
+
+
+def points_in_polygons(points: DataFrame, polygons: DataFrame, poly_id: str, geom: str = "geom",
+                       band_deg: float = 0.5) -> DataFrame:
+    """Pairs ``(id, rid)`` where a point of ``id`` lies inside polygon ``rid``.
+
+    An id may have several points; each that lies inside gives a row.
+    Ray-crossing parity over all rings of the polygon (holes subtract). Only
+    polygons whose bounding box holds the point are tested, and each test
+    reads only the polygon's edges in the point's latitude band.
+    """
+    hits = _points_and_rings(points, polygons, poly_id, geom, band_deg).filter("_crosses")
     return hits.groupBy("id", "lon", "lat", "rid").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") % 2 == 1).select("id", "rid")
 
 
+def locate_points(points: DataFrame, polygons: DataFrame, poly_id: str, geom: str = "geom",
+                  band_deg: float = 0.5) -> DataFrame:
+    """As ``points_in_polygons``, but a point on an edge also counts as inside."""
+    met = _points_and_rings(points, polygons, poly_id, geom, band_deg).groupBy("id", "lon", "lat", "rid").agg(
+        F.count_if("_crosses").alias("_n"), F.max("_touches").alias("_edge"))
+    return met.filter((F.col("_n") % 2 == 1) | F.col("_edge")).select("id", "rid")
+
+
 def within_distance(left: DataFrame, left_id: str, right: DataFrame, right_id: str,
                     distance_m: float, geom: str = "geom") -> DataFrame:
     """Distinct pairs ``(id, rid)`` of polygons that come within ``distance_m``.
