@@ -7,15 +7,18 @@ sweep costs the same passes over the rows as a single fit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from limes.functions.stats import stars
 from limes.operators import design as dz
+from limes.operators.boundary_effect import effect_along_line
 from limes.operators.indicators import COVARIATES, MUNICIPAL_INDICATORS, YEARLY_OUTCOMES
 from limes.operators.linear import OLSModel, ols, ols_fit_statistics
+from limes.operators.permutation import permutation_test
 from limes.operators.rd import RDSpec, rd_estimate
 from limes.plans.analysis_job import analysis_frame, seat_sample
+from limes.plans.spatial_job import design_for
 
 X = "distancia_fronteira_interior"
 SEAT_X = "distancia_fronteira_terrestre"
@@ -147,6 +150,49 @@ def arc_chapter_fits(spark: SparkSession, root: str) -> DataFrame:
     return _by_arc(spark, root, specs, frame)
 
 
+def rd_effect_along_cutoff(spark: SparkSession, root: str, h: float = 40000.0) -> DataFrame:
+    """The jump in violent deaths at every vertex of the cutoff line, from units within ``h`` metres of it."""
+    line = design_for(spark, root).cutoff_line
+    points = line.select(F.col("lon1").alias("lon"), F.col("lat1").alias("lat")).union(line.select("lon2", "lat2"))
+    rows = _frame(spark, root).select("longitude", "latitude", (F.col("groups") == dz.TREATMENT).alias("treated"),
+                                      F.col(Y).alias("y")).dropna()
+    return effect_along_line(points, rows, h)
+
+
+# Windows around the cutoff for local randomisation, in metres, and the
+# balance p-value below which a window no longer looks randomly assigned.
+RANDOMIZATION_WINDOWS = [5000 * k for k in range(1, 21)]
+BALANCED = 0.15
+
+
+def rd_local_randomization(spark: SparkSession, root: str) -> DataFrame:
+    """Treated-control differences in violent deaths in growing windows around
+    the cutoff, as if treatment were random there.
+
+    ``balance_p`` is the smallest permutation p-value of the seven covariates;
+    ``chosen`` marks each arc's widest window up to which all are balanced.
+    """
+    arcs = spark.createDataFrame([(a,) for a in ARC_NAMES], "arcos string")
+    rows = _frame(spark, root).filter(F.col("arcos").isNotNull() & F.col(X).isNotNull() & F.col(Y).isNotNull())
+    windows = F.filter(F.array(*map(F.lit, RANDOMIZATION_WINDOWS)), lambda w: w >= F.abs(X))
+    values = F.array(*[F.struct(F.lit(v).alias("name"), F.col(v).cast("double").alias("value")) for v in (Y, *COVARIATES)])
+    long = rows.select("arcos", (F.col(X) >= 0).alias("treated"), F.explode(windows).alias("window_m"), values.alias("v")) \
+        .select("arcos", "treated", "window_m", F.inline("v"))
+    tests = permutation_test(long, ["arcos", "window_m", "name"], "treated", "value").checkpoint()
+    keys = ["arcos", "window_m"]
+    balance = tests.filter(F.col("name") != Y).groupBy(*keys).agg(F.min("p_value").alias("balance_p"))
+    out = arcs.withColumn("window_m", F.explode(F.array(*map(F.lit, RANDOMIZATION_WINDOWS)))) \
+        .join(tests.filter(F.col("name") == Y), keys, "left").join(balance, keys, "left") \
+        .withColumn("balance_p", F.when(F.col("p_value").isNotNull(), F.col("balance_p")))
+    narrower = Window.partitionBy("arcos").orderBy("window_m")
+    balanced = F.col("balance_p").isNotNull() & (F.min("balance_p").over(narrower) >= BALANCED)
+    out = out.withColumn("_ok", F.when(balanced, F.col("window_m")))
+    widest = F.max("_ok").over(Window.partitionBy("arcos"))
+    return out.select(*keys, *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_control", "n_treated")],
+                      "difference", "p_value", "balance_p",
+                      F.coalesce(F.col("window_m") == widest, F.lit(False)).alias("chosen"))
+
+
 # ------------------------------------------------------------ seat design
 def seat_design_rd_fixed_h(spark: SparkSession, root: str, h: float = 100000.0) -> DataFrame:
     """Jump at 150 km from the land border; treated units lie on the left, so
