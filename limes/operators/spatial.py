@@ -344,6 +344,17 @@ WEB_MERCATOR_CRS = {"EPSG:3857", "EPSG:900913"}
 WEB_MERCATOR_RADIUS_M = 6378137.0
 
 
+def _degrees(p: Column) -> Column:
+    """A point in Web Mercator metres as longitude and latitude."""
+    r = F.lit(WEB_MERCATOR_RADIUS_M)
+    return F.struct(F.degrees(p["lon"] / r).alias("lon"),
+                    F.degrees(F.lit(2.0) * F.atan(F.exp(p["lat"] / r)) - F.lit(math.pi / 2)).alias("lat"))
+
+
+def _polygon_degrees(geom: str) -> Column:
+    return F.transform(geom, lambda part: F.transform(part, lambda ring: F.transform(ring, _degrees)))
+
+
 def to_wgs84(df: DataFrame, crs: str, geom: str = "geom") -> DataFrame:
     """Express a point or polygon column in WGS84 lon/lat degrees.
 
@@ -355,15 +366,17 @@ def to_wgs84(df: DataFrame, crs: str, geom: str = "geom") -> DataFrame:
         return df
     if code not in WEB_MERCATOR_CRS:
         raise ValueError(f"unsupported coordinate reference system: {crs}")
-    r = WEB_MERCATOR_RADIUS_M
-
-    def point(p):
-        lon = F.degrees(p["lon"] / F.lit(r))
-        lat = F.degrees(F.lit(2.0) * F.atan(F.exp(p["lat"] / F.lit(r))) - F.lit(math.pi / 2))
-        return F.struct(lon.alias("lon"), lat.alias("lat"))
-
-    dtype = df.schema[geom].dataType
-    if dtype.typeName() == "struct":
-        return df.withColumn(geom, point(F.col(geom)))
-    return df.withColumn(geom, F.transform(geom, lambda part: F.transform(
-        part, lambda ring: F.transform(ring, point))))
+    point = df.schema[geom].dataType.typeName() == "struct"
+    return df.withColumn(geom, _degrees(F.col(geom)) if point else _polygon_degrees(geom))
+
+
+def known_crs(crs: str) -> Column:
+    """True where the column ``crs`` names a system that can be expressed in WGS84, never null."""
+    return F.coalesce(F.col(crs).isin(*GEOGRAPHIC_CRS, *WEB_MERCATOR_CRS), F.lit(False))
+
+
+def polygons_to_wgs84(df: DataFrame, crs: str, geom: str = "geom") -> DataFrame:
+    """As ``to_wgs84`` for polygons whose rows each name their system in the
+    column ``crs``; rows without a known system get a null polygon."""
+    return df.withColumn(geom, F.when(F.col(crs).isin(*GEOGRAPHIC_CRS), F.col(geom))
+                         .when(F.col(crs).isin(*WEB_MERCATOR_CRS), _polygon_degrees(geom)))

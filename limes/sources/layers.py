@@ -1,16 +1,18 @@
-"""Ingest a folder of polygon layers (ESRI shapefiles: ``.shp`` geometry and
-``.dbf`` attributes sharing a file stem) into one feature table.
+"""Ingest a folder of polygon layers (ESRI shapefiles: ``.shp`` geometry,
+``.dbf`` attributes and an optional ``.prj`` reference system sharing a file
+stem) into one feature table.
 
-The two files of a layer are matched by an equi-join on their stem, and each
+The files of a layer are matched by an equi-join on their stem, and each
 layer is decoded inside a task. Shells are the clockwise rings of a record;
 each counter-clockwise ring is a hole of the smallest shell that holds its
 first vertex, wherever it stands. A deleted record is left out with its shape. Attributes are
-typed by position with the given schema; coordinates are taken as WGS84
-longitude and latitude.
+typed by position with the given schema; coordinates stay as the layer has
+them, beside the name of the reference system that it declares.
 """
 
 from __future__ import annotations
 
+import re
 import struct
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,13 +87,35 @@ def dbf_records(content: bytes) -> list[list[str | None] | None]:
     return out
 
 
+# Names that ``.prj`` files give to reference systems, often without a code.
+CRS_NAMES = {
+    "GCS_WGS_1984": "EPSG:4326",
+    "WGS 84": "EPSG:4326",
+    "GCS_SIRGAS_2000": "EPSG:4674",
+    "SIRGAS 2000": "EPSG:4674",
+    "WGS_1984_Web_Mercator_Auxiliary_Sphere": "EPSG:3857",
+    "WGS 84 / Pseudo-Mercator": "EPSG:3857",
+}
+
+
+def declared_crs(wkt: str | None) -> str | None:
+    """The reference system that a ``.prj`` text declares: its EPSG code where the
+    text or its name gives one, else the name; None for no text or one without a name."""
+    code = re.search(r'\[\s*"EPSG"\s*,\s*"?(\d+)"?\s*\]\s*\]\s*$', wkt or "")
+    name = re.match(r'\s*\w+\s*\[\s*"([^"]+)"', wkt or "")
+    if code:
+        return f"EPSG:{code[1]}"
+    return CRS_NAMES.get(name[1], name[1]) if name else None
+
+
 def read_layers(spark: SparkSession, folder: str, schema: T.StructType, geom: str = "geom") -> DataFrame:
     """One row per record of every layer under ``folder``: ``layer`` (file
-    stem), ``record`` (0-based), the attributes typed with ``schema`` and the
-    polygon."""
+    stem), ``folder`` (the name of its folder), ``record`` (0-based), ``crs``
+    (the declared reference system, see ``declared_crs``), the attributes typed
+    with ``schema`` and the polygon."""
     fields = list(schema.fields)
-    out_schema = T.StructType([T.StructField("layer", T.StringType()), T.StructField("record", T.IntegerType())]
-                              + fields + [T.StructField(geom, POLYGON)])
+    out_schema = T.StructType([T.StructField("layer", T.StringType()), T.StructField("folder", T.StringType()),
+                               T.StructField("record", T.IntegerType()), T.StructField("crs", T.StringType())] + fields + [T.StructField(geom, POLYGON)])
 
     def files(ext: str) -> DataFrame:
         df = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{ext}") \
@@ -109,15 +133,16 @@ def read_layers(spark: SparkSession, folder: str, schema: T.StructType, geom: st
             for rec in batch.to_pylist():
                 polys = shp_polygons(rec["shp"])
                 attrs = dbf_records(rec["dbf"])
-                name = rec["stem"].rsplit("/", 1)[-1]
+                parent, name = rec["stem"].split("/")[-2:]
+                crs = declared_crs(rec["prj"].decode("utf-8", errors="replace") if rec["prj"] else None)
                 for i, (poly, vals) in enumerate(zip(polys, attrs, strict=True)):
                     if vals is None:
                         continue
-                    row = {"layer": name, "record": i, geom: poly}
+                    row = {"layer": name, "folder": parent, "record": i, "crs": crs, geom: poly}
                     for k, f in enumerate(fields):
                         row[f.name] = _typed(vals[k] if k < len(vals) else None, f.dataType)
                     rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    layers = files("shp").join(files("dbf"), "stem")
+    layers = files("shp").join(files("dbf"), "stem").join(files("prj"), "stem", "left")
     return layers.mapInArrow(decode, out_schema)

@@ -97,3 +97,12 @@ def test_deleted_records_and_late_holes():
     body = struct.pack("<i32xii3i", 5, 3, len(points), 0, 5, 10) + b"".join(struct.pack("<dd", *p) for p in points)
     parts = layers.shp_polygons(b"\0" * 100 + struct.pack(">ii", 1, len(body) // 2) + body)[0]
     assert [len(p) for p in parts] == [2, 1]
+
+
+def test_declared_reference_systems():
+    geographic = 'GEOGCS["GCS_WGS_1984",DATUM["D_WGS_1984",SPHEROID["WGS_1984",6378137.0,298.257223563]]]'
+    assert layers.declared_crs(geographic) == "EPSG:4326"
+    assert layers.declared_crs(f'PROJCS["WGS_1984_Web_Mercator_Auxiliary_Sphere",{geographic}]') == "EPSG:3857"
+    assert layers.declared_crs('PROJCS["zone 22S",GEOGCS["x",AUTHORITY["EPSG","4674"]],AUTHORITY["EPSG","31982"]]') == "EPSG:31982"
+    assert layers.declared_crs('PROJCS["a local grid",GEOGCS["x",AUTHORITY["EPSG","4674"]]]') == "a local grid"
+    assert layers.declared_crs(None) is None and layers.declared_crs("") is None
