@@ -21,6 +21,11 @@ sums over all specs together, followed by a per-spec solve on the sums.
 With covariates, the outcome is first adjusted by the common covariate
 coefficients of the order ``p`` fit at the pilot bandwidth, and the stages
 run on the adjusted outcome.
+
+Where many rows repeat a distance, a bandwidth can hold plenty of rows but too
+few distinct distances to fit a curve. On request every bandwidth therefore
+reaches at least the tenth distinct distance on both sides as soon as a fifth
+of a side's rows are repeats.
 """
 
 from __future__ import annotations
@@ -30,7 +35,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,6 +106,7 @@ def _stage(o_of_p, nu_of_p, scale: float):
                 den = (br - bl) ** 2 + rl + rr
                 if den > 0 and vl + vr > 0:
                     value = min(((vl + vr) / den) ** (1.0 / (2 * o + 3)), float(recs["left"]["bw_max"]))
+                    value = max(value, float(recs["left"]["bw_min"]))
         except (ValueError, np.linalg.LinAlgError):
             value = None
         if value is not None and not (math.isfinite(value) and value > 0):
@@ -119,8 +125,40 @@ def _both_sides(df: DataFrame, col: str) -> DataFrame:
                      F.col(col).alias("bw"))
 
 
-def select_bandwidths(plan: "rd._Plan", spec_ids: Sequence[str]) -> DataFrame:
-    """``spec_id, h, b, bw_status`` for the given specs of ``plan``."""
+REPEATED_SHARE, LEAST_DISTINCT = 0.2, 10
+
+
+def distinct_distances(obs: DataFrame) -> DataFrame:
+    """Per spec: ``n`` rows, ``n_distinct`` distances and ``bw_min``, the least
+    bandwidth that repeated distances allow (0 where few rows repeat one)."""
+    seen = obs.groupBy("spec_id", "side", F.abs(F.col("x") - F.col("c")).alias("d")).agg(F.count(F.lit(1)).alias("n"))
+    nearest = seen.withColumn("_rn", F.row_number().over(Window.partitionBy("spec_id", "side").orderBy("d"))) \
+        .filter(F.col("_rn") <= LEAST_DISTINCT).groupBy("spec_id", "side").agg(F.max("d").alias("reach"))
+    sides = seen.groupBy("spec_id", "side").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("m")) \
+        .join(nearest, ["spec_id", "side"])
+    repeated = F.max(1 - F.col("m") / F.col("n")) >= REPEATED_SHARE
+    return sides.groupBy("spec_id").agg(F.sum("n").alias("n"), F.sum("m").alias("n_distinct"),
+                                        F.when(repeated, F.max("reach") + 1e-8).otherwise(0.0).alias("bw_min"))
+
+
+def bandwidth_table(frame: DataFrame, specs: Sequence[rd.RDSpec], x: str, sample_col: str | None = None) -> DataFrame:
+    """The bandwidths that each spec would choose, repeated distances taken into account.
+
+    One row per spec with ``n`` complete rows and ``n_distinct`` distances; a
+    spec without rows, or whose selection fails, has null bandwidths.
+    """
+    plan = rd._Plan(frame, specs, x, sample_col)
+    rows = distinct_distances(plan.obs).checkpoint()
+    chosen = select_bandwidths(plan, [s.spec_id for s in specs], rows)
+    out = plan.spec_table.join(rows, "spec_id", "left").join(chosen, "spec_id", "left")
+    return out.select("spec_id", "outcome", F.col("c").alias("cutoff"), "p", F.col("ncov").alias("n_covariates"),
+                      *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n", "n_distinct")], "h", "b",
+                      F.coalesce("bw_status", F.lit("ok")).alias("status"))
+
+
+def select_bandwidths(plan: "rd._Plan", spec_ids: Sequence[str], least: DataFrame | None = None) -> DataFrame:
+    """``spec_id, h, b, bw_status`` for the given specs of ``plan``; ``least``
+    may give each spec a ``bw_min`` that no bandwidth falls below."""
     spark = plan.spark
     n = len(spec_ids)
     ids = spark.createDataFrame([(s,) for s in spec_ids], "spec_id string")
@@ -134,7 +172,8 @@ def select_bandwidths(plan: "rd._Plan", spec_ids: Sequence[str]) -> DataFrame:
     iqr = F.col("_q")[1] - F.col("_q")[0]
     bw_max = F.greatest(F.abs(F.col("c") - F.col("xmin")), F.abs(F.col("xmax") - F.col("c")))
     g = F.lit(PILOT_CONSTANT) * F.least(F.col("sd"), iqr / 1.349) * F.pow(F.col("M").cast("double"), -0.2)
-    pilot = pilot.select("spec_id", "p", bw_max.alias("bw_max"), F.least(g, bw_max).alias("g"),
+    pilot = pilot.withColumn("bw_min", F.lit(0.0)) if least is None else pilot.join(least.select("spec_id", "bw_min"), "spec_id")
+    pilot = pilot.select("spec_id", "p", bw_max.alias("bw_max"), "bw_min", F.greatest(F.least(g, bw_max), "bw_min").alias("g"),
                          (F.abs(F.col("c") - F.col("xmin")) + 1e-8).alias("range_l"),
                          (F.abs(F.col("xmax") - F.col("c")) + 1e-8).alias("range_r")).checkpoint(eager=True)
 
@@ -155,10 +194,10 @@ def select_bandwidths(plan: "rd._Plan", spec_ids: Sequence[str]) -> DataFrame:
     rows = rows.select("spec_id", "side", "x", "c", "y").checkpoint(eager=True)
 
     P = plan.P
-    side_info = pilot.select("spec_id", "p", "g", "bw_max", F.explode(F.array(
+    side_info = pilot.select("spec_id", "p", "g", "bw_max", "bw_min", F.explode(F.array(
         F.struct(F.lit("left").alias("side"), F.col("range_l").alias("range")),
         F.struct(F.lit("right").alias("side"), F.col("range_r").alias("range")))).alias("_s")) \
-        .select("spec_id", "p", "g", "bw_max", F.col("_s.side").alias("side"), F.col("_s.range").alias("range"))
+        .select("spec_id", "p", "g", "bw_max", "bw_min", F.col("_s.side").alias("side"), F.col("_s.range").alias("range"))
     vfit = _fit_sums(rows, _both_sides(pilot, "g"), P + 2, True, "v", n).checkpoint(eager=True)
 
     def run_stage(bias_bw: DataFrame, bias_order: int, with_var: bool, o_of_p, nu_of_p, scale) -> DataFrame:

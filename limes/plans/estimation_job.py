@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from limes.functions.stats import stars
 from limes.operators import design as dz
+from limes.operators.bandwidth import bandwidth_table
 from limes.operators.boundary_effect import effect_along_line
 from limes.operators.indicators import COVARIATES, MUNICIPAL_INDICATORS, YEARLY_OUTCOMES
 from limes.operators.linear import OLSModel, ols, ols_fit_statistics
@@ -216,6 +217,16 @@ def rd_covariate_set_comparison(spark: SparkSession, root: str) -> DataFrame:
     return rd_estimate(frame, specs, SEAT_X)
 
 
+def rd_bandwidth_selection(spark: SparkSession, root: str) -> DataFrame:
+    """The data-driven bandwidths of the arcs' fits, orders 1 and 2, with and
+    without covariates, and of the seat design under its covariate sets."""
+    arcs = [RDSpec(f"{a}|{name}|p{p}", Y, 0.0, p, covariates=COVARIATE_SETS[name], sample=a)
+            for a in ARC_NAMES for name in ("none", "socioeconomic") for p in (1, 2)]
+    seats = [RDSpec(f"seat design|{name}|p1", Y, 150000.0, 1, covariates=covs) for name, covs in COVARIATE_SETS.items()]
+    frame = _frame(spark, root)
+    return bandwidth_table(frame, arcs, X, "arcos").union(bandwidth_table(seat_sample(frame), seats, SEAT_X))
+
+
 # -------------------------------------------------------------------- OLS
 # Label-defined samples: name -> (treated labels, control labels).
 OLS_SAMPLES = {

@@ -6,12 +6,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from limes.operators.bandwidth import bandwidth_table
 from limes.operators.boundary_effect import effect_along_line
 from limes.operators.permutation import permutation_test, shuffled_places
+from limes.operators.rd import RDSpec
 from limes.plans import estimation_job as ej
 from limes.plans.analysis_job import analysis_frame
 from limes.plans.spatial_job import rd_cutoff_line
-from tests.rd_oracle import kweight, nn_resid
+from tests.rd_oracle import kweight, mserd, nn_resid
 
 
 def metres(lon1, lat1, lon2, lat2):
@@ -111,3 +113,27 @@ def test_windows_around_the_cutoff(spark, root001):
     for _, arc in got.sort_values("window_m").groupby("arcos"):
         fine = arc[arc.balance_p.notna() & ~(arc.balance_p < 0.15).cummax()]
         assert list(arc[arc.chosen].window_m) == list(fine.window_m[-1:])
+
+
+def test_repeated_distances_widen_the_bandwidth(spark):
+    rng = np.random.default_rng(3)
+    spread, steps = rng.uniform(-1, 1, 400), np.round(rng.uniform(-1, 1, 400) * 12) / 12 + 0.01
+    rows = [(s, float(x), float(np.sin(5 * x) + (x >= 0) + rng.normal(0, 0.1))) for s, xs in (("spread", spread), ("steps", steps)) for x in xs]
+    frame = spark.createDataFrame(rows, "s string, x double, y double")
+    specs = [RDSpec(s, "y", sample=s) for s in ("spread", "steps", "none")]
+    got = {r.spec_id: r for r in bandwidth_table(frame, specs, "x", "s").collect()}
+    h, b = mserd(*(np.array([r[k] for r in rows if r[0] == "spread"]) for k in (1, 2)), 0.0, 1)
+    assert (got["spread"].h, got["spread"].b) == (pytest.approx(h, rel=1e-2), pytest.approx(b, rel=1e-2))
+    reach = max(np.unique(np.abs(steps[side]))[9] for side in (steps < 0, steps >= 0))
+    assert got["steps"].n == 400 and got["steps"].n_distinct == len(np.unique(steps)) and got["steps"].h >= reach
+    assert (got["none"].n, got["none"].h) == (0, None) and got["none"].status != "ok"
+
+
+def test_bandwidths_of_the_study_fits(spark, root001):
+    got = {r.spec_id: r for r in ej.rd_bandwidth_selection(spark, root001).collect()}
+    frame = analysis_frame(spark, root001).toPandas()
+    assert len(got) == 16
+    for arc in ej.ARC_NAMES:
+        rows = frame[frame.arcos == arc].dropna(subset=[ej.X, ej.Y])
+        r = got[f"{arc}|none|p1"]
+        assert (r.n, r.n_distinct) == (len(rows), rows[ej.X].nunique()) and 0 < r.h <= rows[ej.X].abs().max() + 1
