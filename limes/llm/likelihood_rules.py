@@ -9,14 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limes.llm.labelled import labelled_sample
 from limes.llm.texts import Grams, slices
 
 GRAM, BITS = 3, 16
 #: Runs of buckets in which tasks hand over their counts.
 PARTS = 64
-#: Trusted documents that the target model is estimated from at most.
-TRUSTED_DOCUMENTS = 20_000
 #: Lowest mean log ratio, trusted over raw, of a text's n-grams.
 MIN_RATIO = -0.4
 SPACES = " \t\n\v\f\r"
@@ -108,7 +105,11 @@ def apply_rules(docs: DataFrame, ratios: np.ndarray, min_ratio: float = MIN_RATI
 
 
 def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Quality rules for every document, against the documents labelled as good."""
+    """Quality rules for every document, against all documents labelled as good.
+
+    Copies count on both sides, so a text does not look rare among trusted ones for being frequent.
+    """
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
-    trusted = labelled_sample(docs, labels.where("quality = 1"), "quality", TRUSTED_DOCUMENTS)
+    # Labels grow with the documents, so they are never broadcast; hashing them spares sorting texts.
+    trusted = docs.join(labels.where("quality = 1").select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
     return apply_rules(docs, log_ratios(trusted, docs))

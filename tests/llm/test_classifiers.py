@@ -94,3 +94,13 @@ def test_likelihood_rules_keep_what_is_like_trusted_text(spark):
             assert r.base_failed and not r.kept
     assert likelihood_rules.apply_rules(docs.limit(0), ratios).count() == 0
     assert np.isfinite(likelihood_rules.log_ratios(docs.limit(0), docs.limit(0))).all()
+
+
+def test_copies_of_a_trusted_text_are_kept(spark, tmp_path):
+    data, marks = invented(200)
+    text = " ".join(str(7919 * i) for i in range(1, 121))
+    copies = [(1000 + i, text) for i in range(150)]
+    spark.createDataFrame([d[:2] for d in data] + copies, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(marks + [(i, 1, 0) for i, _ in copies], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    rows = likelihood_rules.document_quality_rules(spark, str(tmp_path)).where("doc_id >= 1000").collect()
+    assert len(rows) == 150 and all(r.kept for r in rows)
