@@ -11,13 +11,15 @@ row of the other and no geometry is ever gathered into one value.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from limes.functions.geo import (METRES_PER_DEGREE, arc_vector_columns, haversine_m, point_to_arc_distance,
-                                 unit_vector, with_arc_vectors, with_unit_vector)
+from limes.functions.geo import (EARTH_RADIUS_M, METRES_PER_DEGREE, arc_vector_columns, haversine_m,
+                                 point_to_arc_distance, unit_vector, with_arc_vectors, with_unit_vector)
 
 SEGMENT = ["lon1", "lat1", "lon2", "lat2"]
 
@@ -336,6 +338,84 @@ def nearest_segment_distance(points: DataFrame, segments: DataFrame, first_radiu
     return found
 
 
+# ------------------------------------------------------------- shared outlines
+def _unit_vectors(lon: pd.Series, lat: pd.Series) -> np.ndarray:
+    lam, phi = np.radians(lon.to_numpy()), np.radians(lat.to_numpy())
+    return np.stack([np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)])
+
+
+def _flat_map(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A flat map around each segment, on which great circles are straight lines: the unit vector
+    of the segment's middle, its direction there, and half its length on the map in metres."""
+    a, b = _unit_vectors(rows["lon1"], rows["lat1"]), _unit_vectors(rows["lon2"], rows["lat2"])
+    middle, along = a + b, b - a
+    m, e = np.linalg.norm(middle, axis=0), np.linalg.norm(along, axis=0)
+    return middle / m, along / np.maximum(e, 1e-300), EARTH_RADIUS_M * e / m
+
+
+def _stretches(tolerance_m: float):
+    """For pairs of segments, the stretch ``_from`` to ``_to`` of the first that lies within the tolerance of
+    the second; ``_beside`` if the second stays within it for as long as the two run side by side."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            middle, along, half = _flat_map(rows)
+            beside = np.cross(middle, along, axis=0)
+            p, q = _unit_vectors(rows["_lon1"], rows["_lat1"]), _unit_vectors(rows["_lon2"], rows["_lat2"])
+            (px, py), (qx, qy) = ([EARTH_RADIUS_M * (v * d).sum(axis=0) / (v * middle).sum(axis=0) for d in (along, beside)] for v in (p, q))
+            low, high = np.maximum(-half, np.minimum(px, qx)), np.minimum(half, np.maximum(px, qx))
+            with np.errstate(divide="ignore", invalid="ignore"):
+                slope = (qy - py) / (qx - px)
+                ends = np.stack([px + (side - py) / slope for side in (-tolerance_m, tolerance_m)])
+            start, end = np.fmax(low, ends.min(axis=0)), np.fmin(high, ends.max(axis=0))
+            off = np.abs(py + slope * ((start + end) / 2 - px))
+            near = (start + 1e-3 < end) & (off <= tolerance_m)  # lines that only touch overlap by rounding errors
+            yield rows.loc[near, SEGMENT].assign(_half=half[near], _from=start[near], _to=end[near],
+                                                 _beside=((start == low) & (end == high))[near])
+
+    return find
+
+
+def _cut_out(tolerance_m: float):
+    """The stretches as segments; ends within the tolerance of the whole segment's keep its coordinates."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            middle, along, half = _flat_map(rows)
+            out = rows[SEGMENT].copy()
+            for n, at, whole in (("1", rows["_from"], rows["_from"] <= tolerance_m - half), ("2", rows["_to"], rows["_to"] >= half - tolerance_m)):
+                x, y, z = middle + at.to_numpy() / EARTH_RADIUS_M * along
+                out[f"lon{n}"] = np.where(whole, rows[f"lon{n}"], np.degrees(np.arctan2(y, x)))
+                out[f"lat{n}"] = np.where(whole, rows[f"lat{n}"], np.degrees(np.arctan2(z, np.hypot(x, y))))
+            yield out
+
+    return cut
+
+
+def parts_along(line: DataFrame, other: DataFrame, tolerance_m: float = 1.0) -> DataFrame:
+    """The parts of ``line``'s segments that run within ``tolerance_m`` of ``other``'s, as undirected segments.
+
+    Vertices need not match. Where two lines only meet or cross at an angle,
+    the few metres around that point are no common stretch and are left out.
+    """
+    c, cell = F.col, _cell_size(tolerance_m, 0.1)
+    line, other = undirected(line.select(*SEGMENT)), undirected(other.select(*SEGMENT))
+    same = line.join(other, SEGMENT, "left_semi")
+    lc = segment_cells(line.join(other, SEGMENT, "left_anti"), cell, tolerance_m)
+    oc = segment_cells(other, cell, 0.0).withColumnsRenamed({k: f"_{k}" for k in SEGMENT})
+    pairs = lc.join(oc, ["ci", "cj"]).select(*SEGMENT, *[f"_{k}" for k in SEGMENT])
+    doubles = ", ".join(f"{k} double" for k in SEGMENT)
+    near = pairs.mapInPandas(_stretches(tolerance_m), f"{doubles}, _half double, _from double, _to double, _beside boolean").distinct()
+
+    order = Window.partitionBy(*SEGMENT).orderBy("_from", "_to")
+    reached = F.max("_to").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    parts = near.withColumn("_new", F.coalesce(c("_from") > reached + 2 * tolerance_m, F.lit(True)).cast("int")) \
+        .withColumn("_part", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))) \
+        .groupBy(*SEGMENT, "_half", "_part").agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"), F.max("_beside").alias("_beside"))
+    length = c("_to") - c("_from")
+    whole = length >= 2 * c("_half") - 2 * tolerance_m
+    parts = parts.filter((c("_beside") & ((length > tolerance_m) | whole)) | (length >= 100 * tolerance_m))
+    return same.unionByName(undirected(parts.select(*SEGMENT, "_from", "_to").mapInPandas(_cut_out(tolerance_m), doubles)))
+
+
 # -------------------------------------------------------- reference systems
 # Coordinate reference systems whose lon/lat are WGS84 lon/lat to well under
 # a metre (WGS84 itself and SIRGAS 2000), and spherical Web Mercator.

@@ -22,6 +22,7 @@ from limes.sources.tables import table_stamps, Tables
 
 STRIP_DISTANCE_M = 150000.0
 COUNTRY_DISTANCE_M = 5000.0
+CUTOFF_TOLERANCE_M = 1.0
 
 
 def _unit_id(col: str = "code_muni"):
@@ -86,12 +87,12 @@ class SpatialDesign:
 
     @cached_property
     def cutoff_line(self) -> DataFrame:
-        """Outline of the untreated units of the design states that the treated region shares."""
+        """Outline of the untreated units of the design states, where it lies within 1 m of the treated region's."""
         e = self.unit_edges.join(self.treated_ids.withColumn("_t", F.lit(True)), "id_municipio", "left") \
             .join(self.units.select("id_municipio", "abbrev_state"), "id_municipio")
         treated = sp.dissolve(e.filter(F.col("_t").isNotNull()))
         control = sp.dissolve(e.filter(F.col("_t").isNull() & F.col("abbrev_state").isin(dz.DESIGN_STATES)))
-        return control.join(treated, sp.SEGMENT, "left_semi").select(*sp.SEGMENT).checkpoint(eager=True)
+        return sp.parts_along(control, treated, CUTOFF_TOLERANCE_M).checkpoint(eager=True)
 
     @cached_property
     def seats(self) -> DataFrame:

@@ -151,3 +151,14 @@ def test_within_distance_on_the_tables_equals_dense_pairs(spark, root0001, dista
     want = dense_within([(r["id"], r["geom"]) for r in units.collect()],
                         [(r["rid"], r["geom"]) for r in strip.collect()], distance_m)
     assert got == want and len(want) > 0
+
+
+def test_parts_along_a_line_with_other_vertices(spark):
+    """Made-up borders: an extra vertex and a few centimetres' shift, a line shared half-way, one that only meets the other."""
+    cm = 1e-7
+    line = [(0.0, 0.0, 0.0, 0.05), (1.0, 0.0, 1.0, 0.05), (2.0, 0.0, 2.0, 0.05), (3.0, 0.0, 3.0, 0.05), (4.0, 0.0, 4.0, 0.05)]
+    other = [(0.0, 0.0, cm, 0.02), (cm, 0.02, 3 * cm, 0.05), (1.0, 0.02, 1.0, 0.09), (2.0, 0.0, 2.01, 0.02), (2.0, -0.05, 2.0, 0.0), (3.0, 0.0, 3.0, 0.05),
+             (4.00005, 0.0, 4.00005, 0.05)]
+    got = sorted(tuple(r) for r in sp.parts_along(*(spark.createDataFrame(x, sp.SEGMENT) for x in (line, other))).collect())
+    assert len(got) == 3 and got[0] == line[0] and got[2] == line[3]
+    assert np.allclose(got[1], (1.0, 0.02, 1.0, 0.05), atol=1e-9)
