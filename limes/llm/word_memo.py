@@ -15,7 +15,8 @@ class WordMemo:
     ``encode_strings`` maps strings to ids as little-endian 32-bit bytes and
     must treat text on either side of a word start on its own, as byte-level
     BPE does. Up to ``limit`` words of at most 40 characters are kept; all
-    others are encoded as they come, so memory stays bounded.
+    others are encoded as they come, so memory stays bounded. White space after
+    a space is never kept, as its ids depend on what stands around it.
     """
 
     def __init__(self, encode_strings: Callable[[list[str]], list[bytes]], limit: int = 250_000):
@@ -39,8 +40,9 @@ class WordMemo:
             holes.append((found, new, asked))
         for string, ids in zip(strings, self.encode_strings(list(strings))):
             strings[string] = ids
-            if len(self.known) < self.limit and len(string) <= 41 and string[:1] == " " and " " not in string[1:]:
-                self.known[string[1:]] = ids
+            word = string[1:]
+            if len(self.known) < self.limit and len(word) <= 40 and string[:1] == " " and " " not in word and word[:1].strip():
+                self.known[word] = ids
         for found, new, asked in holes:
             for i, string in zip(new, asked):
                 found[i] = strings[string]
