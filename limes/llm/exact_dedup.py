@@ -20,10 +20,11 @@ from limes.llm.stores import new_folder
 #: Characters that do not count when texts are compared: ASCII white space.
 SPACES = " \t\n\x0b\f\r"
 SCHEMA = "doc_id long, text string"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-#: Copies of one text that one task compares with the document that stays.
-COPIES = 500
+#: State on disk instead of in memory, without the 4 MB that each partition's store else reserves.
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 PLACE = ["file", "row"]
 
 
@@ -51,15 +52,17 @@ def update_index(spark: SparkSession, source: str, index: str, digest: Callable[
     ``source`` names a folder or a pattern. Progress is kept with the state, so
     a stopped run goes on where it was and counts no file twice.
     """
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in STATE}
+    for key, value in STATE.items():
+        spark.conf.set(key, value)
     try:
         arriving = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
         (_digested(arriving, digest).groupBy("digest").agg(_keeper().alias("keeper"), F.count("*").alias("group_size"))
          .writeStream.format("noop").outputMode("update").option("checkpointLocation", index)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def read_index(spark: SparkSession, index: str) -> DataFrame:
@@ -73,16 +76,12 @@ def _false_hits(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Digests that differing texts share.
 
     The text of every document in a group is fetched by its place and compared
-    in full with that of the document that stays. Large groups are dealt to
-    many tasks, each with its own copy of the one text.
+    in full. Each task first reduces its equal texts to one, so a group of any
+    size moves at most one text for each task.
     """
-    hits = found.where("group_size > 1").withColumn("parts", F.ceil(F.col("group_size") / COPIES)).drop("doc_id")
+    hits = found.where("group_size > 1").select(*PLACE, "digest")
     texts = docs.select(*PLACE, "body").join(hits.hint("shuffle_hash"), PLACE)
-    stays = (F.col("file") == F.col("keep_file")) & (F.col("row") == F.col("keep_row"))
-    kept = texts.where(stays).select("digest", F.col("body").alias("kept_body"),
-                                     F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    copies = texts.where(~stays).withColumn("part", F.pmod(F.xxhash64(*PLACE), "parts"))
-    return copies.join(kept, ["digest", "part"]).where("body != kept_body").select("digest").distinct()
+    return texts.select("digest", "body").distinct().groupBy("digest").count().where("count > 1").select("digest")
 
 
 def labelled(spark: SparkSession, source: str, index: str, digest: Callable[[Column], Column] = sha256) -> DataFrame:

@@ -186,7 +186,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = PERCENT, min_wor
                .cast("double") + 0.5) / F.lit(4294967296.0)
     order = [F.desc("eligible"), F.desc("score"), F.asc_nulls_last("doc_id")]
     scored = (
-        weigh(docs, bucket_gains(bucket_counts(target), bucket_counts(docs)))
+        weigh(docs, bucket_gains(bucket_counts(target), bucket_counts(docs))).checkpoint()  # sorting by range reads it twice
         .withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
         .withColumn("eligible", F.col("n_words") >= min_words)
         .repartitionByRange(*order).sortWithinPartitions(*order)

@@ -35,9 +35,8 @@ def written(spark, rows):
 
 
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.length(text).cast("string")])
-def test_groups_equal_a_comparison_of_all_texts(spark, digest, monkeypatch):
+def test_groups_equal_a_comparison_of_all_texts(spark, digest):
     # The second digest is weak on purpose: differing texts share it and must still be told apart.
-    monkeypatch.setattr(exact_dedup, "COPIES", 7)
     rows, index = invented_rows(), new_folder(spark, "test-index")
     source = written(spark, rows)
     exact_dedup.update_index(spark, source, index, digest)
