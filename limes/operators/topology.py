@@ -10,12 +10,15 @@ one task.
 
 from __future__ import annotations
 
+import heapq
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limes.operators.relational import with_totals
 from limes.operators.spatial import SEGMENT, boundary_edges, undirected
 
 
@@ -53,13 +56,22 @@ def oriented_outline(directed: DataFrame) -> DataFrame:
 def label_rings(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Add ``ring_id`` to directed edges that form closed rings.
 
-    Where several edges leave one vertex (rings touching at a point), each
-    edge follows the smallest-id edge leaving its end vertex.
+    Edges have the interior on their left. Where rings touch, several edges
+    leave one vertex; the next edge is then the first one counter-clockwise
+    from the way back, which bounds the same piece of outside. So each edge
+    has one successor and one predecessor, and a hole that touches the outer
+    ring stays a ring of its own.
     """
     e = edges.withColumn("id", F.xxhash64(*SEGMENT))
-    starts = e.groupBy(F.col("lon1").alias("_x"), F.col("lat1").alias("_y")).agg(F.min("id").alias("nxt"))
-    cur = e.join(starts, (e["lon2"] == starts["_x"]) & (e["lat2"] == starts["_y"]), "left") \
+    ahead = F.atan2(F.col("lat2") - F.col("lat1"), F.col("lon2") - F.col("lon1"))
+    back = F.atan2(F.col("lat1") - F.col("lat2"), F.col("lon1") - F.col("lon2"))
+    leaving = e.select(F.col("lon1").alias("lon2"), F.col("lat1").alias("lat2"), ahead.alias("_out"), F.col("id").alias("_next"))
+    turn = F.pmod(F.col("_out") - F.col("_back"), F.lit(2 * math.pi))
+    cur = (
+        e.select("id", "lon2", "lat2", back.alias("_back")).join(leaving, ["lon2", "lat2"], "left")
+        .groupBy("id").agg(F.min_by("_next", F.struct(turn, "_next")).alias("nxt"))
         .select("id", F.coalesce("nxt", "id").alias("nxt"), F.col("id").alias("lab")).checkpoint(eager=True)
+    )
     for _ in range(max_rounds):
         step = cur.alias("a").join(cur.alias("b"), F.col("a.nxt") == F.col("b.id")).select(
             F.col("a.id").alias("id"), F.col("b.nxt").alias("nxt"),
@@ -82,53 +94,88 @@ def fill_holes(directed_outline: DataFrame) -> DataFrame:
     return undirected(kept.select(*SEGMENT))
 
 
+#: Vertices that every ring keeps at least.
+RING_VERTICES = 6
+
+
+def effective_areas(x: np.ndarray, y: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+    """How much area each vertex of a closed ring is worth when the least ones go first.
+
+    Vertices leave one at a time, the one with the smallest triangle first;
+    its neighbours' triangles then grow and are measured again. ``fixed`` ones
+    never leave, nor do the last ``RING_VERTICES``; they are worth infinity.
+    The result does not depend on the ring's start or direction.
+    """
+    n = len(x)
+    before, after = np.roll(np.arange(n), 1).tolist(), np.roll(np.arange(n), -1).tolist()
+    xs, ys, worth, left = x.tolist(), y.tolist(), [math.inf] * n, n
+
+    def triangle(i: int) -> float:
+        p, q = before[i], after[i]
+        return abs((xs[p] - xs[i]) * (ys[q] - ys[i]) - (xs[q] - xs[i]) * (ys[p] - ys[i])) / 2
+
+    now = [math.inf if f else triangle(i) for i, f in enumerate(fixed.tolist())]
+    queue = [(a, xs[i], ys[i], i) for i, a in enumerate(now) if a < math.inf]
+    heapq.heapify(queue)
+    while queue and left > RING_VERTICES:
+        area, _, _, i = heapq.heappop(queue)
+        if now[i] != area or worth[i] < math.inf:
+            continue
+        worth[i], p, q = area, before[i], after[i]
+        after[p], before[q], left = q, p, left - 1
+        for j in (p, q):
+            if now[j] < math.inf:
+                now[j] = max(area, triangle(j))
+                heapq.heappush(queue, (now[j], xs[j], ys[j], j))
+    return np.array(worth)
+
+
 def simplify_coverage(polygons: DataFrame, id_col: str, keep: float = 0.01, geom: str = "geom",
                       accuracy: int = 10000) -> DataFrame:
     """Simplify a polygon coverage to about ``keep`` of its vertices.
 
-    Each vertex is scored by the area of the triangle it forms with its two
-    ring neighbours (the first pass of Visvalingam-Whyatt). A vertex inside a
-    border shared by two units has the same neighbours in both rings, so both
-    keep or drop it together and shared borders stay shared. Junctions, where
-    the set of units owning the adjacent edges changes, are always kept, and
-    every ring keeps at least its three best vertices, so no shape vanishes. A
-    vertex that any ring keeps stays in all rings that have it.
-    The score threshold is one global quantile of all scores.
+    Each vertex is worth the area that the shape loses when it goes
+    (``effective_areas``, one ring at a time), and one global quantile says
+    which stay. Junctions, where the set of units owning the adjacent edges
+    changes, always stay. So the border between two junctions is thinned alike
+    in both units' rings and stays shared. Every ring keeps at least
+    ``RING_VERTICES`` vertices, and a vertex that any ring keeps stays in all
+    rings that have it.
     """
     p = polygons.select(F.col(id_col).alias("_id"), F.posexplode(geom).alias("part", "_rings"))
     r = p.select("_id", "part", F.posexplode("_rings").alias("ring", "_v"))
     # Rings are closed: drop the repeated last vertex, then walk the ring cyclically.
     r = r.withColumn("_v", F.when((F.size("_v") > 1) & (F.element_at("_v", 1) == F.element_at("_v", -1)),
                                   F.slice("_v", 1, F.size("_v") - 1)).otherwise(F.col("_v")))
-    n = F.size("_v")
-    pts = r.select("_id", "part", "ring", n.alias("_n"), F.posexplode("_v").alias("seq", "_p"))
-    pts = pts.join(r.select("_id", "part", "ring", "_v"), ["_id", "part", "ring"])
-    prev = F.element_at("_v", F.pmod(F.col("seq") - 1, F.col("_n")) + 1)
-    nxt = F.element_at("_v", F.pmod(F.col("seq") + 1, F.col("_n")) + 1)
-    pts = pts.select("_id", "part", "ring", "seq", "_n", F.col("_p.lon").alias("x"), F.col("_p.lat").alias("y"),
-                     prev["lon"].alias("px"), prev["lat"].alias("py"), nxt["lon"].alias("nx"), nxt["lat"].alias("ny"))
-    area = F.abs((F.col("px") - F.col("x")) * (F.col("ny") - F.col("y"))
-                 - (F.col("nx") - F.col("x")) * (F.col("py") - F.col("y"))) / 2
-    pts = pts.withColumn("score", area)
+    n, rings = F.size("_v"), ["_id", "part", "ring"]
+    at = lambda i: F.element_at("_v", F.pmod(i, n) + 1)
+    beside = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.struct(
+        at(i)["lon"].alias("x"), at(i)["lat"].alias("y"), at(i - 1)["lon"].alias("px"), at(i - 1)["lat"].alias("py"),
+        at(i + 1)["lon"].alias("nx"), at(i + 1)["lat"].alias("ny")))
+    pts = r.where(n > 0).select(*rings, n.alias("_n"), F.posexplode(beside).alias("seq", "_p")).select(*rings, "_n", "seq", "_p.*")
 
     # Owners of each undirected edge, to find junctions.
     def key(ax, ay, bx, by):
-        swap = (F.col(ax) > F.col(bx)) | ((F.col(ax) == F.col(bx)) & (F.col(ay) > F.col(by)))
-        return F.struct(F.when(swap, F.col(bx)).otherwise(F.col(ax)), F.when(swap, F.col(by)).otherwise(F.col(ay)),
-                        F.when(swap, F.col(ax)).otherwise(F.col(bx)), F.when(swap, F.col(ay)).otherwise(F.col(by)))
+        a, b = F.struct(F.col(ax).alias("x"), F.col(ay).alias("y")), F.struct(F.col(bx).alias("x"), F.col(by).alias("y"))
+        return F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
 
     owners = pts.select(key("x", "y", "nx", "ny").alias("_e"), "_id").groupBy("_e") \
         .agg(F.array_sort(F.collect_set("_id")).alias("_own"))
     pts = pts.withColumns({"_ein": key("px", "py", "x", "y"), "_eout": key("x", "y", "nx", "ny")})
     pts = pts.join(owners.withColumnsRenamed({"_e": "_ein", "_own": "_oin"}), "_ein", "left") \
         .join(owners.withColumnsRenamed({"_e": "_eout", "_own": "_oout"}), "_eout", "left")
-    junction = ~F.coalesce(F.col("_oin") == F.col("_oout"), F.lit(False))
-    threshold = pts.agg(F.percentile_approx("score", 1.0 - keep, accuracy).alias("_t"))
-    w = Window.partitionBy("_id", "part", "ring").orderBy(F.desc("score"), "seq")
-    pts = with_totals(pts, threshold).withColumn("_rank", F.row_number().over(w))
-    wanted = junction | (F.col("score") >= F.col("_t")) | (F.col("_rank") <= 3)
-    pts = pts.withColumn("_kept", F.max(wanted).over(Window.partitionBy("x", "y")))
-    kept = pts.filter("_kept")
+    pts = pts.select(*rings, "_n", "seq", "x", "y", (~F.coalesce(F.col("_oin") == F.col("_oout"), F.lit(False))).alias("junction"))
+
+    def measured(ring: pd.DataFrame) -> pd.DataFrame:  # one ring, as it came in one value
+        ring = ring.sort_values("seq")
+        return ring.assign(worth=effective_areas(ring.x.to_numpy(), ring.y.to_numpy(), ring.junction.to_numpy()))
+
+    ids = polygons.schema[id_col].dataType.simpleString()
+    pts = pts.groupBy(*rings).applyInPandas(
+        measured, f"_id {ids}, part int, ring int, _n int, seq int, x double, y double, junction boolean, worth double").checkpoint()
+    least = pts.agg(F.percentile_approx("worth", 1.0 - keep, accuracy)).first()[0]
+    staying = pts.where(F.col("worth") >= F.lit(least)).select("x", "y").distinct()
+    kept = pts.join(staying, ["x", "y"])
     ring = kept.groupBy("_id", "part", "ring").agg(
         F.array_sort(F.collect_list(F.struct("seq", F.struct(F.col("x").alias("lon"), F.col("y").alias("lat")).alias("p"))))
         .alias("_s"), F.first("_n").alias("_n"))

@@ -35,13 +35,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     a cluster the setting is required: a folder on one machine would not
     survive the loss of that machine, and other executors could not read it.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext._jsc.sc().getCheckpointDir()
-        current = current.get() if current.isDefined() else None
-    if not current:
-        if not spark.sparkContext.master.startswith("local"):
+    shared, context = spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext
+    if not context.getCheckpointDir():
+        if not shared and not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder (HDFS, S3, ...) on a cluster")
-        current = tempfile.mkdtemp(prefix="limes-ckpt-")
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="limes-ckpt-"))
+    return shared or context.getCheckpointDir()
