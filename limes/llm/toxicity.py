@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +16,11 @@ from limes.llm.texts import Grams, slices
 
 GRAMS = (4, 5, 6)
 BITS = 20
-#: Labelled documents that a model is fitted on at most, and n-grams that it keeps.
-TRAINING_DOCUMENTS, FEATURES = 12_000, 1024
+#: Labelled documents that a model is fitted on at most.
+TRAINING_DOCUMENTS = 12_000
+#: Standard errors by which an n-gram's share in toxic texts must differ from that in clean ones.
+#: With a tenth of the texts toxic, an n-gram that two toxic texts and no clean one hold passes.
+MIN_DIFFERENCE = 3.0
 THRESHOLD = 0.3
 
 
@@ -56,9 +59,9 @@ def present(texts: list[str], chosen: np.ndarray | None = None) -> tuple[np.ndar
     return both >> BITS, both & ((1 << BITS) - 1)
 
 
-def gram_ratios(sample: DataFrame, features: int = FEATURES) -> DataFrame:
-    """``(bucket, ratio)`` of the n-grams whose share of toxic texts differs most surely
-    from that of clean ones. The ratio is the naive Bayes log-count ratio."""
+def gram_ratios(sample: DataFrame, least: float = MIN_DIFFERENCE) -> DataFrame:
+    """``(bucket, ratio)`` of all n-grams in two texts or more that tell toxic from clean
+    ones. The ratio is the naive Bayes log-count ratio. There are ``2**BITS`` buckets at most."""
 
     def count(batches):
         for batch, texts in slices(batches):
@@ -71,17 +74,12 @@ def gram_ratios(sample: DataFrame, features: int = FEATURES) -> DataFrame:
 
     counts = sample.mapInArrow(count, "bucket long, toxic long, every long").groupBy("bucket").agg(
         F.sum("toxic").alias("toxic"), F.sum("every").alias("every"))
-    totals = sample.agg(F.sum("label").alias("n_toxic"), F.count("*").alias("n"))
-    clean, n_clean = F.col("every") - F.col("toxic"), F.col("n") - F.col("n_toxic")
-    rate = F.col("every") / F.col("n")
-    spread = F.sqrt(rate * (1 - rate) * (1 / (F.col("n_toxic") + 1) + 1 / (n_clean + 1)) + 1e-12)
-    sure = (F.col("toxic") / (F.col("n_toxic") + 1) - clean / (n_clean + 1)) / spread
-    ratio = F.log((F.col("toxic") + 1) / (F.col("n_toxic") + 2)) - F.log((clean + 1) / (n_clean + 2))
-    return (
-        counts.withColumn("one", F.lit(1)).join(F.broadcast(totals.withColumn("one", F.lit(1))), "one")
-        .where("every > 1").select("bucket", ratio.alias("ratio"), F.abs(sure).alias("sure"))
-        .orderBy(F.desc("sure"), "bucket").limit(features).select("bucket", "ratio")
-    )
+    n, n_toxic = sample.agg(F.count("*"), F.sum("label")).first()
+    n_clean, clean, rate = n - n_toxic, F.col("every") - F.col("toxic"), F.col("every") / n
+    spread = F.sqrt(rate * (1 - rate) * (1 / (n_toxic + 1) + 1 / (n_clean + 1)) + 1e-12)
+    sure = (F.col("toxic") / (n_toxic + 1) - clean / (n_clean + 1)) / spread
+    ratio = F.log((F.col("toxic") + 1) / (n_toxic + 2)) - F.log((clean + 1) / (n_clean + 2))
+    return counts.where((F.col("every") > 1) & (F.abs(sure) >= least)).select("bucket", ratio.alias("ratio"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = TRAINING_DOCUMENTS) -> ToxicityModel:
@@ -99,15 +97,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit
     buckets = np.array([r.bucket for r in chosen], np.int64)
     ratios = np.array([r.ratio for r in chosen])
 
-    def scaled(batches):
+    def features(batches):
         for batch, texts in slices(batches):
-            rows = np.zeros((len(texts), len(buckets)))
             owner, feature = present(texts, buckets)
-            rows[owner, feature] = ratios[feature]
-            lists = pa.ListArray.from_arrays(np.arange(0, rows.size + 1, len(buckets), dtype=np.int32), rows.ravel())
-            yield pa.RecordBatch.from_arrays([batch.column("label"), lists], ["label", "features"])
+            cuts = np.searchsorted(owner, np.arange(1, len(texts)))
+            rows = [f.tobytes() for f in np.split(feature.astype(np.int32), cuts)]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())], ["label", "found"])
 
-    rows = sample.mapInArrow(scaled, "label double, features array<double>").select("label", array_to_vector("features").alias("features"))
+    @F.udf(VectorUDT())
+    def scaled(found):  # one call for each labelled document
+        at = np.frombuffer(found, np.int32)
+        return SparseVector(len(ratios), at, ratios[at])
+
+    rows = sample.mapInArrow(features, "label double, found binary").select("label", scaled("found").alias("features"))
     fitted = LogisticRegression(regParam=0.0003, standardization=False, maxIter=60).fit(rows)
     return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, float(fitted.intercept))
 

@@ -104,3 +104,19 @@ def test_copies_of_a_trusted_text_are_kept(spark, tmp_path):
     spark.createDataFrame(marks + [(i, 1, 0) for i, _ in copies], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     rows = likelihood_rules.document_quality_rules(spark, str(tmp_path)).where("doc_id >= 1000").collect()
     assert len(rows) == 150 and all(r.kept for r in rows)
+
+
+def test_many_different_insults_are_learnt(spark):
+    # Invented words stand for insults; each toxic text holds one of 300.
+    rng = random.Random(2)
+    word = lambda size: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=size))
+    common, insults = [word(rng.randint(3, 9)) for _ in range(500)], [word(8) for _ in range(300)]
+    rows = []
+    for i in range(9000):
+        toxic = i % 4 == 0
+        rows.append((i, " ".join(rng.choices(common, k=12) + [insults[i // 4 % 300]] * toxic), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4)
+    model = toxicity.fit_toxicity(docs.where("doc_id < 7200"), docs.select("doc_id", "toxic"))
+    found = toxicity.score_toxicity(docs.where("doc_id >= 7200"), model).join(docs, "doc_id")
+    caught, marked = found.agg(F.avg(F.expr("if(toxic = 1, predicted, null)")), F.avg(F.expr("if(toxic = 0, predicted, null)"))).first()
+    assert caught > 0.9 and marked < 0.02
