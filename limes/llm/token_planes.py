@@ -109,17 +109,50 @@ class PlaneReader:
             start += tokens
 
 
-@lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordMemo:
-    """A tokenizer file's encoder, read once by each worker process; special tokens are ordinary text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+class PlainEncoder:
+    """Encodes texts exactly as the tokenizer file alone would, much sooner.
+
+    Words that the memory does not know are encoded together, as one text, and
+    the ids are then cut where the words end: each id stands for a known number
+    of bytes. Texts that hold a special token are encoded whole.
+    """
 
-    def encode(strings: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))  # a byte is written as one character
+        self.memo = WordMemo(self._strings)
+
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _strings(self, strings: list[str]) -> list[bytes]:
+        """A string that starts with a space and a visible character has the same ids behind any other."""
+        follows = [s[:1] == " " and s[1:2].strip() != "" for s in strings]
+        joined = [s for s, f in zip(strings, follows) if f]
+        first = iter(self._whole([s for s, f in zip(strings, follows) if not f]))
+        ids = self._whole(["".join(joined)])[0]
+        ends = np.cumsum([len(s.encode()) for s in joined])
+        cuts, data = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 4).tolist(), ids.tobytes()
+        later = (data[low:high] for low, high in zip([0, *cuts], cuts))
+        return [next(later) if f else next(first).tobytes() for f in follows]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        whole = [i for i, text in enumerate(texts) if any(s in text for s in self.special)]
+        out = self.memo.encode(["" if i in set(whole) else text for i, text in enumerate(texts)] if whole else texts)
+        for i, ids in zip(whole, self._whole([texts[i] for i in whole])):
+            out[i] = ids.tobytes()
+        return out
 
-    return WordMemo(encode)
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> PlainEncoder:
+    """A tokenizer file's encoder, read once by each worker process."""
+    return PlainEncoder(path)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0) -> DataFrame:

@@ -17,7 +17,6 @@ def test_files_hold_every_document_in_order(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMA).repartition(4).write.parquet(str(tmp_path / "documents.parquet"))
     got = sorted(token_planes.document_token_files(spark, str(tmp_path)).collect(), key=lambda r: r.start)
     library = Tokenizer.from_file(PATH)
-    library.encode_special_tokens = True
     start = 0
     for r, (doc_id, text, *_) in zip(got, sorted(rows, key=lambda r: (r[0] is not None, r[0])), strict=True):
         ids = np.array(library.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
