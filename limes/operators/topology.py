@@ -26,8 +26,8 @@ def _cross() -> F.Column:
     return F.col("lon1") * F.col("lat2") - F.col("lon2") * F.col("lat1")
 
 
-def interior_left_edges(polygons: DataFrame, id_cols: Sequence[str], geom: str = "geom") -> DataFrame:
-    """Every edge directed so that its polygon's interior lies on its left.
+def interior_left_edges(polygons: DataFrame, id_cols: Sequence[str], geom: str = "geom", keep: Sequence[str] = ()) -> DataFrame:
+    """Every edge directed so that its polygon's interior lies on its left, with the ``keep`` columns.
 
     A shell ring's interior is on the left when the ring runs
     counter-clockwise; a hole's when it runs clockwise (the sign of the
@@ -39,7 +39,7 @@ def interior_left_edges(polygons: DataFrame, id_cols: Sequence[str], geom: str =
     e = e.join(area, ring)
     flip = (F.col("ring") == 0) != (F.col("_a2") > 0)
     return e.select(
-        F.when(flip, F.col("lon2")).otherwise(F.col("lon1")).alias("lon1"),
+        *keep, F.when(flip, F.col("lon2")).otherwise(F.col("lon1")).alias("lon1"),
         F.when(flip, F.col("lat2")).otherwise(F.col("lat1")).alias("lat1"),
         F.when(flip, F.col("lon1")).otherwise(F.col("lon2")).alias("lon2"),
         F.when(flip, F.col("lat1")).otherwise(F.col("lat2")).alias("lat2"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from limes.operators import design as dz
 from limes.operators import spatial as sp
+from limes.operators.buffer_share import share_within
 from limes.session import checkpoint_dir
 from limes.sources.sinks import run_folder
 from limes.sources.tables import table_stamps, Tables
@@ -197,6 +198,21 @@ def land_border_line(spark: SparkSession, root: str) -> DataFrame:
     return design_for(spark, root).land_border
 
 
+def strip_share_from_geometry(spark: SparkSession, root: str) -> DataFrame:
+    """Each unit's share of area within 150 km of the land border, beside the official figure.
+
+    Checks the treatment list: listed units should reach into the strip, others not.
+    """
+    design = design_for(spark, root)
+    shares = share_within(design.units, "id_municipio", design.land_border, STRIP_DISTANCE_M)
+    official = design.t.strip_units.groupBy(F.col("cd_mun").alias("id_municipio")).agg(F.max("porc_int").alias("official_pct"))
+    return (
+        design.units.select("id_municipio").join(shares.withColumnRenamed("id", "id_municipio"), "id_municipio")
+        .join(official.withColumn("_listed", F.lit(True)), "id_municipio", "left")
+        .select("id_municipio", (100 * F.col("share")).alias("share_pct"), F.col("_listed").isNotNull().alias("listed"), "official_pct")
+    )
+
+
 def study_sample(spark: SparkSession, root: str) -> DataFrame:
     return design_for(spark, root).sample
 
