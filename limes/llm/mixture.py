@@ -91,10 +91,10 @@ def mixed_documents(docs: DataFrame, seed: int = 11, weights: tuple = WEIGHTS, m
     Documents without words are not taken.
     """
     parts = mix(docs, seed, weights, max_epochs).where("taken > 0")
-    times = parts.groupBy(F.col("key").alias("_key")).agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
-    return (
-        docs.withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "text")).join(times, "_key")
-        .withColumn("_epoch", F.explode(F.sequence(F.lit(1), "_times"))).select(*[docs[c] for c in docs.columns])
+    times = parts.groupBy("key").agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("times"))
+    return (  # a document travels as one value, so its columns may have any names
+        docs.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"), F.struct("*").alias("document")).join(times, "key")
+        .select("document", F.explode(F.sequence(F.lit(1), "times"))).select("document.*")
     )
 
 

@@ -34,14 +34,15 @@ def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, bits)``: the fingerprint of every document as a bigint."""
+    """``(doc_id, row, bits)``: the fingerprint of every document as a bigint; ``row`` is a hash of its id and text."""
 
     def compute(batches):
         for batch, texts in slices(batches):
             bits = np.fromiter((fingerprint(t, words) for t in texts), np.uint64, len(texts)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(bits)], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("row"), pa.array(bits)],
+                                             ["doc_id", "row", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(compute, "doc_id long, bits long")
+    return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text").mapInArrow(compute, "doc_id long, row long, bits long")
 
 
 def linked_lanes(bits: np.ndarray, max_bits: int, rows: int = 256) -> np.ndarray:
@@ -134,16 +135,13 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int =
     return blocks.mapInArrow(compare, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every document.
+def grouped_fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> tuple[DataFrame, DataFrame]:
+    """The documents' ``fingerprints``, and ``(bits, root, component_id)`` for each distinct one.
 
-    Documents link when their fingerprints differ in at most ``max_bits`` of
-    64 bits; ``component_id`` is the smallest ``doc_id`` reachable by links.
-    Equal fingerprints are reduced to one before any comparison, so large
-    groups of copies cost one row. Texts that are null or hold no word share
-    fingerprint zero; a repeated row is returned as often as it occurs; a null
-    ``doc_id`` keeps its row and never names a group unless all its members
-    lack an id. Other columns are ignored.
+    ``root`` names the group that a fingerprint belongs to, and
+    ``component_id`` is the group's smallest ``doc_id``. Equal fingerprints
+    are reduced to one before any comparison, so large groups of copies cost
+    one row.
     """
     prints = fingerprints(docs, words).checkpoint()
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")).checkpoint()
@@ -151,15 +149,41 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     root = F.coalesce("component", "bits")
     rooted = distinct.join(groups, "bits", "left").select("bits", "first_id", root.alias("root"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(names, "root").select("bits", "component_id")
+    return prints, rooted.join(names, "root").select("bits", "root", "component_id")
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``(doc_id, fingerprint, component_id)`` for every document.
+
+    Documents link when their fingerprints differ in at most ``max_bits`` of
+    64 bits; ``component_id`` is the smallest ``doc_id`` reachable by links.
+    Texts that are null or hold no word share fingerprint zero; a repeated row
+    is returned as often as it occurs; a null ``doc_id`` keeps its row and
+    never names a group unless all its members lack an id. Other columns are
+    ignored.
+    """
+    prints, named = grouped_fingerprints(docs, words, max_bits)
     return prints.join(named, "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents with the smallest ``doc_id`` of their group, with all their columns; rows without an id stay."""
-    copies = near_duplicate_groups(docs, words, max_bits).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group, with all its columns: the one with the smallest ``doc_id``.
+
+    Rows without an id come last. Of different texts with the smallest id, a
+    hash of the text decides; of rows equal in id and text, one stays.
+    """
+    prints, named = grouped_fingerprints(docs, words, max_bits)
+    named = named.checkpoint()
+    first = prints.join(named, "bits").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    staying = first.groupBy("root", "row").agg(F.count("*").alias("rows")).groupBy("root").agg(
+        F.min("row").alias("kept"), F.min_by("rows", "row").alias("rows")).checkpoint()
+    copies = prints.join(named.join(staying, "root").select("bits", "kept"), "bits").where("row != kept").select("row").distinct()
+    repeated = staying.where("rows > 1").select(F.col("kept").alias("row"))
+    # A document travels as one value, so its columns may have any names.
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.struct("*").alias("document"))
+    once = rows.join(copies.unionByName(repeated), "row", "left_anti")
+    return once.unionByName(rows.join(repeated, "row", "left_semi").dropDuplicates(["row"])).select("document.*")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -62,6 +62,12 @@ def test_mixed_documents_repeat_whole_rows(spark):
     assert out.exceptAll(out.join(docs, docs.columns, "left_semi")).where(F.col("source").isNotNull()).count() == 0
 
 
+def test_columns_may_have_any_names(spark):
+    docs = spark.createDataFrame(rows()[:-3], "doc_id long, text string, source string, times long, document string, key string")
+    out = mixture.mixed_documents(docs)
+    assert out.columns == docs.columns and out.select("doc_id").distinct().count() > 50
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert mixture.mix(empty).count() == 0 and mixture.mixed_documents(empty).count() == 0

@@ -69,9 +69,11 @@ def test_large_buckets_are_cut_without_losing_links(spark):
 
 
 def test_one_document_of_each_group_stays(spark):
-    # Invented documents: two groups of copies, a lone text and a row without an id.
-    rows = [(3, "a b c d"), (1, "A b c d"), (2, None), (5, ""), (4, "lone text here"), (None, "a b c d")]
-    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], SCHEMA)
+    # Invented documents: copies with repeated, missing and shared ids, a lone text, and columns named like inner ones.
+    rows = [(3, "a b c d"), (1, "A b c d"), (1, "A b c d"), (None, "a b c d"), (2, None), (5, ""), (4, "lone text here"),
+            (3, "other words stand here"), (None, "no id at all"), (None, "no id at all")]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], "doc_id long, text string, row string, document string")
     kept = simhash.without_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(kept.collect(), key=str) == sorted(docs.where("doc_id in (1, 2, 4) or doc_id is null").collect(), key=str)
+    assert sorted((r[:2] for r in kept.collect()), key=str) == sorted(
+        [(1, "A b c d"), (2, None), (4, "lone text here"), (3, "other words stand here"), (None, "no id at all")], key=str)

@@ -1,5 +1,7 @@
 import base64
+import gzip
 import hashlib
+import json
 import zipfile
 
 import pyarrow.fs as fs
@@ -43,3 +45,29 @@ def test_zip64_directories(tmp_path, monkeypatch):
     with fs.LocalFileSystem().open_input_file(str(tmp_path / "x.zip")) as file:
         found = warc_zip.members(file)
         assert {n: file.read_at(size, at).decode() for n, (at, size) in found.items()} == {n: n * 20 for n in ("one", "two", "é")}
+
+
+def test_packages_made_elsewhere(spark, tmp_path):
+    # An invented package as other tools write it: two archives, one of them plain, a gzipped JSON index in two
+    # members, a plain index with a header line, and a compressed page list.
+    def warc(name, kind, block, *more):
+        head = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID: <urn:uuid:{name}>", f"WARC-Target-URI: http://x.example/{name}", *more]
+        return "\r\n".join([*head, f"Content-Length: {len(block)}"]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    http = "Content-Type: application/http; msgtype=response"
+    first = [gzip.compress(warc("a", "response", b"HTTP/1.1 200 OK\r\nX: y\r\n\r\nhello", http)),
+             gzip.compress(warc("b", "resource", b"no\r\n\r\nheader", "Content-Type: text/plain"))]
+    second = [warc("c", "response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nhi\r\n0\r\n\r\n", http, "WARC-Payload-Digest: sha1:X"),
+              warc("d", "revisit", b"HTTP/1.1 200 OK\r\n\r\n", http, "WARC-Payload-Digest: sha1:Y")]
+    line = lambda at, data: b"example,x)/ 2020 " + json.dumps({"offset": at, "length": len(data), "filename": "one.warc.gz"}).encode() + b"\n"
+    with zipfile.ZipFile(tmp_path / "x.wacz", "w") as package:
+        package.writestr("pages/pages.jsonl", "{}" * 99, zipfile.ZIP_DEFLATED)
+        package.writestr("archive/one.warc.gz", b"".join(first))
+        package.writestr("archive/two.warc", b"".join(second))
+        package.writestr("indexes/index.cdx.gz", gzip.compress(line(0, first[0])) + gzip.compress(line(len(first[0]), first[1])))
+        package.writestr("indexes/two.cdx", f" CDX N b S V g\nx 2020 {len(second[0])} 0 two.warc\nx 2020 {len(second[1])} {len(second[0])} two.warc\n")
+    files = spark.createDataFrame([(f"file://{tmp_path}/x.wacz",)], "file string")
+    got = {r.record_id[10:-1]: (r.page_id, r.record_type, r.payload_bytes, r.payload) for r in warc_zip.read_packages(files).collect()}
+    chunks = b"2\r\nhi\r\n0\r\n\r\n"
+    assert got == {"a": (None, "response", 5, b"hello"), "b": (None, "resource", 12, b"no\r\n\r\nheader"),
+                   "c": (None, "response", len(chunks), chunks), "d": (None, "revisit", None, None)}
