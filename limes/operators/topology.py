@@ -53,22 +53,24 @@ def oriented_outline(directed: DataFrame) -> DataFrame:
     return once.filter(F.col("_uses") == 1).select(*[F.col(f"_d{c}").alias(c) for c in SEGMENT])
 
 
-def label_rings(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Add ``ring_id`` to directed edges that form closed rings.
+def label_rings(edges: DataFrame, max_rounds: int = 64, keys: Sequence[str] = (), inside: bool = False) -> DataFrame:
+    """Add ``ring_id`` to directed edges that form closed rings, for each of the ``keys``.
 
     Edges have the interior on their left. Where rings touch, several edges
     leave one vertex; the next edge is then the first one counter-clockwise
     from the way back, which bounds the same piece of outside. So each edge
     has one successor and one predecessor, and a hole that touches the outer
-    ring stays a ring of its own.
+    ring stays a ring of its own. With ``inside`` it is the first one
+    clockwise, which bounds the same piece of inside: areas that only touch
+    have rings of their own, and a touching hole joins the outer ring.
     """
-    e = edges.withColumn("id", F.xxhash64(*SEGMENT))
+    e = edges.withColumn("id", F.xxhash64(*keys, *SEGMENT))
     ahead = F.atan2(F.col("lat2") - F.col("lat1"), F.col("lon2") - F.col("lon1"))
     back = F.atan2(F.col("lat1") - F.col("lat2"), F.col("lon1") - F.col("lon2"))
-    leaving = e.select(F.col("lon1").alias("lon2"), F.col("lat1").alias("lat2"), ahead.alias("_out"), F.col("id").alias("_next"))
-    turn = F.pmod(F.col("_out") - F.col("_back"), F.lit(2 * math.pi))
+    leaving = e.select(*keys, F.col("lon1").alias("lon2"), F.col("lat1").alias("lat2"), ahead.alias("_out"), F.col("id").alias("_next"))
+    turn = F.pmod((F.col("_back") - F.col("_out")) if inside else (F.col("_out") - F.col("_back")), F.lit(2 * math.pi))
     cur = (
-        e.select("id", "lon2", "lat2", back.alias("_back")).join(leaving, ["lon2", "lat2"], "left")
+        e.select(*keys, "id", "lon2", "lat2", back.alias("_back")).join(leaving, [*keys, "lon2", "lat2"], "left")
         .groupBy("id").agg(F.min_by("_next", F.struct(turn, "_next")).alias("nxt"))
         .select("id", F.coalesce("nxt", "id").alias("nxt"), F.col("id").alias("lab")).checkpoint(eager=True)
     )

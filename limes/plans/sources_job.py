@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from limes.operators.noding import align_vertices
+from limes.operators.projections import from_projected
 from limes.operators.spatial import known_crs, polygons_to_wgs84
+from limes.session import checkpoint_dir
 from limes.sources.layers import read_layers
 from limes.sources.sinks import run_folder
 from limes.sources.tables import SCHEMAS
@@ -49,3 +52,19 @@ def unify_layer_reference_systems(spark: SparkSession, folder: str, report: str
     bounds = [fn(points[k]).alias(f"{k}_{name}")
               for k in ("lon", "lat") for name, fn in (("min", F.array_min), ("max", F.array_max))]
     return placed.select(F.col("folder").alias("layer"), "id", "geom", *bounds)
+
+
+def import_projected_layers(layers: DataFrame) -> DataFrame:
+    """Polygon layers in projected metres as one WGS84 map, with bounds in metres and degrees.
+
+    ``layers`` has ``source``, ``id``, the declared code ``epsg`` and ``geom``
+    in that system's metres. A border that reached two systems comes back with
+    tiny differences; its vertices are made exactly equal again, so that
+    neighbours still share it. A code that is not known is an error.
+    """
+    checkpoint_dir(layers.sparkSession)
+    points = F.flatten(F.flatten("geom"))
+    bounds = lambda names: [fn(points[k]).alias(f"{name}_{end}") for k, name in names for end, fn in (("min", F.array_min), ("max", F.array_max))]
+    measured = layers.select("source", "id", "epsg", *bounds((("lon", "x"), ("lat", "y"))), "geom")
+    placed = align_vertices(from_projected(measured, "epsg").checkpoint(), ["source", "id"], 0.003)
+    return placed.select("source", "id", "epsg", "x_min", "x_max", "y_min", "y_max", *bounds((("lon", "lon"), ("lat", "lat"))), "geom")
