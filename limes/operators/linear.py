@@ -1,21 +1,22 @@
-"""Ordinary least squares for many models at once, as grouped Gram matrices.
+"""Ordinary least squares for many models at once, by tall-skinny QR.
 
 A *model* names an outcome, a row filter and its regressors in order, some of
-them factors. Every complete row becomes a short list of terms with values, a
-factor giving one term for its level, and the products of all pairs of terms
-are summed by model in one grouped aggregate; the small per-model solve runs
-in ``applyInPandas``. So the plan's size follows neither the number of levels
-nor the number of models' terms. Conventions are those of usual linear models:
-an intercept, factors against the first sorted level among the model's own
-rows (named factor + level, e.g. ``arcosArco Norte``), complete cases only,
-terms dependent on earlier ones reported as aliased with null values,
-classical standard errors and two-sided t p-values.
+them factors. Each task turns its complete rows into columns of terms, a
+factor giving one column for every level it meets, and keeps only their
+triangular factor: as many rows as there are terms, however many it read. The
+triangles are stacked and reduced again by model, so what is shuffled follows
+the number of tasks, not of rows, and the fit never squares its columns as
+sums of products do. Conventions are those of usual linear models: an
+intercept, factors against the first sorted level among the model's own rows
+(named factor + level, e.g. ``arcosArco Norte``), complete cases only, terms
+dependent on earlier ones reported as aliased with null values, classical
+standard errors and two-sided t p-values.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -26,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from limes.functions.stats import t_two_sided_p
-from limes.operators.rd import _keep_independent
 
 
 @dataclass(frozen=True)
@@ -63,62 +63,120 @@ def _clean(c: Column) -> Column:
     return F.when(~F.isnan(d), d)
 
 
-def _products(frame: DataFrame, models: Sequence[OLSModel]) -> DataFrame:
-    """``(spec_id, ka, la, kb, lb, s)``: for each model the sum of products of
-    every two terms. A term is a regressor's place (0: intercept, last: the
-    outcome) and, for a factor, its level."""
+# Triangles are merged in this many groups a model before the last merge, so
+# that no task receives one from every task before it.
+MERGE_GROUPS = 64
+# A term is aliased when this share of its length or less is left beside earlier terms.
+ALIASED = 1e-7
+TRIANGLES = "spec_id string, places array<int>, levels array<string>, triangle array<double>, n long"
+
+
+def _triangle(tables: Sequence[pd.DataFrame]) -> pd.DataFrame:
+    """The triangular factor of stacked tables whose columns are terms; a term
+    that a table lacks is zero in its rows."""
+    rows = pd.concat(tables).fillna(0.0).sort_index(axis=1)
+    return pd.DataFrame(np.linalg.qr(rows.to_numpy(dtype=float), mode="r"), columns=rows.columns)
+
+
+def _packed(spec_id: str, table: pd.DataFrame, n: int) -> pd.DataFrame:
+    places, levels = zip(*table.columns)
+    return pd.DataFrame({"spec_id": [spec_id], "places": [list(places)], "levels": [list(levels)],
+                         "triangle": [table.to_numpy().ravel()], "n": [n]})
+
+
+def _merged(pdf: pd.DataFrame) -> tuple[pd.DataFrame, int]:
+    tables = [pd.DataFrame(np.reshape(r.triangle, (-1, len(r.places))), columns=pd.MultiIndex.from_arrays([r.places, r.levels]))
+              for r in pdf.itertuples()]
+    return _triangle(tables), int(pdf.n.sum())
+
+
+def _merge(pdf: pd.DataFrame) -> pd.DataFrame:
+    return _packed(pdf.spec_id.iloc[0], *_merged(pdf))
+
+
+def _task_triangles(regressors: Sequence[str], factors: Sequence[str], specs: Sequence[str]):
+    """Reduce a task's rows (``x1..``, ``y0..``) to one triangle a model. A term
+    is a regressor's place (0: intercept, last: the outcome) and its level."""
+    def reduce_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[str, tuple[pd.DataFrame, int]] = {}
+        for pdf in batches:
+            columns = {(0, ""): np.ones(len(pdf))}
+            for place, name in enumerate(regressors, 1):
+                values = pdf[f"x{place}"]
+                columns |= {(place, level): (values == level).to_numpy(dtype=float) for level in values.unique()} \
+                    if name in factors else {(place, ""): values.to_numpy(dtype=float)}
+            terms = pd.DataFrame(columns)
+            for i, spec_id in enumerate(specs):
+                rows = terms.copy()
+                rows[(len(regressors) + 1, "")] = pdf[f"y{i}"].to_numpy(dtype=float)
+                rows = rows.dropna()
+                rows = rows.loc[:, [not level or rows[place, level].any() for place, level in rows.columns]]
+                if len(rows):
+                    table, n = held.get(spec_id, (None, 0))
+                    held[spec_id] = _triangle([rows] if table is None else [table, rows]), n + len(rows)
+        for spec_id, (table, n) in held.items():
+            yield _packed(spec_id, table, n)
+
+    return reduce_rows
+
+
+def _triangles(frame: DataFrame, models: Sequence[OLSModel]) -> DataFrame:
+    """A few triangles for each model; models that share their regressors and rows share a scan."""
     alike: dict[tuple, list[OLSModel]] = {}
     for m in models:
         alike.setdefault((m.regressors, m.factors, m.where, m.derived), []).append(m)
-
-    def term(place: int, level: Column, value: Column) -> Column:
-        return F.struct(F.lit(place).alias("k"), level.alias("l"), value.alias("v"))
-
     parts = []
     for (regressors, factors, where, derived), group in alike.items():
         base = frame.withColumns({name: F.expr(e) for name, e in derived}) if derived else frame
-        value = {c: F.lit(1.0) if c in factors else _clean(F.col(c)) for c in regressors}
-        level = {c: F.col(c).cast("string") if c in factors else F.lit("") for c in regressors}
-        complete = reduce(lambda a, c: a & value[c].isNotNull() & level[c].isNotNull(), regressors,
-                          F.coalesce(F.expr(where), F.lit(False)) if where else F.lit(True))
-        terms = [term(0, F.lit(""), F.lit(1.0)), *[term(i + 1, level[c], value[c]) for i, c in enumerate(regressors)]]
-        outcomes = F.explode(F.array(*[F.struct(F.lit(m.spec_id).alias("spec_id"), _clean(F.col(m.outcome)).alias("y")) for m in group]))
-        rows = base.filter(complete).select(F.array(*terms).alias("x"), outcomes.alias("m")).filter("m.y is not null")
-        parts.append(rows.select("m.spec_id", F.concat("x", F.array(term(len(regressors) + 1, F.lit(""), F.col("m.y")))).alias("x")))
-    stacked = reduce(DataFrame.unionByName, parts)
-    pairs = F.flatten(F.transform("x", lambda a: F.transform(F.filter("x", lambda b: b["k"] >= a["k"]), lambda b: F.struct(
-        a["k"].alias("ka"), a["l"].alias("la"), b["k"].alias("kb"), b["l"].alias("lb"), (a["v"] * b["v"]).alias("v")))))
-    return stacked.select("spec_id", F.explode(pairs).alias("p")).groupBy("spec_id", "p.ka", "p.la", "p.kb", "p.lb") \
-        .agg(F.sum("p.v").alias("s"))
+        if where:
+            base = base.filter(F.expr(where))
+        x = [(F.col(c).cast("string") if c in factors else _clean(F.col(c))).alias(f"x{i}") for i, c in enumerate(regressors, 1)]
+        y = [_clean(F.col(m.outcome)).alias(f"y{i}") for i, m in enumerate(group)]
+        rows = base.select(*x, *y).dropna(subset=[f"x{i}" for i in range(1, len(x) + 1)]) if x else base.select(*y)
+        parts.append(rows.mapInPandas(_task_triangles(regressors, factors, [m.spec_id for m in group]), TRIANGLES))
+    stacked = reduce(DataFrame.unionByName, parts).withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
+    return stacked.groupBy("spec_id", "_group").applyInPandas(_merge, TRIANGLES)
+
+
+def _independent(columns: np.ndarray) -> list[int]:
+    """The columns, in order, that the ones kept before them do not explain."""
+    kept, basis = [], np.zeros((len(columns), 0))
+    for j, column in enumerate(columns.T):
+        rest = column - basis @ (basis.T @ column)
+        rest -= basis @ (basis.T @ rest)
+        length = np.linalg.norm(rest)
+        if length > ALIASED * np.linalg.norm(column):
+            kept.append(j)
+            basis = np.column_stack([basis, rest / length])
+    return kept
 
 
 def _solve(pdf: pd.DataFrame, models: dict[str, OLSModel]):
-    """Term names and the fit of one model from its sums of products."""
+    """Term names and the fit of one model from its triangles."""
     model = models[pdf.spec_id.iloc[0]]
-    last = len(model.regressors) + 1
-    sums = {((r.ka, r.la), (r.kb, r.lb)): float(r.s) for r in pdf.itertuples()}
-    present = sorted({t for pair in sums for t in pair if t[0] < last})
+    table, n = _merged(pdf)
+    present, outcome = list(table.columns)[:-1], table.columns[-1]
     baseline = {k: min(level for other, level in present if other == k)
                 for k, _ in present if k and model.regressors[k - 1] in model.factors}
     terms = [t for t in present if baseline.get(t[0]) != t[1]]
     names = ["(Intercept)" if k == 0 else model.regressors[k - 1] + level for k, level in terms]
-    G = np.array([[sums.get((min(a, b), max(a, b)), 0.0) for b in terms] for a in terms])
-    y, one = (last, ""), (0, "")
-    Xy = np.array([sums.get((t, y), 0.0) for t in terms])
-    n, Sy, Syy = int(sums[one, one]), sums[one, y], sums[y, y]
-    m = len(terms)
-    kept = _keep_independent(G, 1e-7)
+    small = _triangle([table[[*terms, outcome]]]).to_numpy()
+    x, y = small[:, :-1], small[:, -1]
+    kept = _independent(x)
     k = len(kept)
-    beta = np.full(m, np.nan)
-    se = np.full(m, np.nan)
-    Gi = np.linalg.inv(G[np.ix_(kept, kept)])
-    b = Gi @ Xy[kept]
-    rss = max(Syy - float(b @ Xy[kept]), 0.0)
-    tss = Syy - Sy ** 2 / n
+    q, r = np.linalg.qr(x[:, kept])
+    b = np.linalg.solve(r, q.T @ y)
+    rss = float(np.sum((y - x[:, kept] @ b) ** 2))
+    # The first row belongs to the intercept; what is left of the outcome below it is its spread.
+    tss = float(np.sum(y[1:] ** 2))
+    if tss <= 1e-24 * float(y @ y):
+        tss = 0.0
     dof = n - k
-    sigma2 = rss / dof if dof > 0 else float("nan")
+    beta = np.full(len(terms), np.nan)
+    se = np.full(len(terms), np.nan)
     beta[kept] = b
-    se[kept] = np.sqrt(np.maximum(np.diag(Gi) * sigma2, 0.0)) if dof > 0 else np.nan
+    if dof > 0:
+        se[kept] = np.sqrt(np.sum(np.linalg.inv(r) ** 2, axis=1) * rss / dof)
     return names, beta, se, n, k, rss, tss, dof
 
 
@@ -164,11 +222,11 @@ def ols(frame: DataFrame, models: Sequence[OLSModel]) -> DataFrame:
     """Coefficient rows: ``spec_id, term, estimate, std_error, t_value,
     p_value, n, r_squared``; aliased terms have null values."""
     by_id = {m.spec_id: m for m in models}
-    return _products(frame, models).groupBy("spec_id").applyInPandas(_coef_solver(by_id), COEF_SCHEMA)
+    return _triangles(frame, models).groupBy("spec_id").applyInPandas(_coef_solver(by_id), COEF_SCHEMA)
 
 
 def ols_fit_statistics(frame: DataFrame, models: Sequence[OLSModel]) -> DataFrame:
     """One row per model: n, k, R², adjusted R², log-likelihood, AIC, BIC, F, RMSE."""
     by_id = {m.spec_id: m for m in models}
-    return _products(frame, models).groupBy("spec_id").applyInPandas(_fit_solver(by_id), FIT_SCHEMA)
+    return _triangles(frame, models).groupBy("spec_id").applyInPandas(_fit_solver(by_id), FIT_SCHEMA)
 

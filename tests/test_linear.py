@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from limes.operators.linear import OLSModel, ols, ols_fit_statistics
@@ -31,3 +32,29 @@ def test_ols_matches_least_squares_and_reports_aliased_terms(spark, root0001):
     assert fit.aic == pytest.approx(-2 * ll + 2 * (k + 1), rel=1e-9)
     assert fit.bic == pytest.approx(-2 * ll + np.log(n) * (k + 1), rel=1e-9)
     assert fit.rmse == pytest.approx(np.sqrt(rss / n), rel=1e-9)
+
+
+def test_nearly_dependent_terms_and_scattered_levels(spark):
+    """Made-up rows: two columns that differ by a hundred thousandth, a factor whose levels
+    never share a task, and outcomes missing on different rows."""
+    rng = np.random.default_rng(5)
+    n = 600
+    near = 1e3 + rng.normal(size=n)
+    rows = pd.DataFrame({"near": near, "nearer": near + 1e-2 * rng.normal(size=n), "level": np.repeat(["b", "a", "c"], n // 3)})
+    rows["y"] = 2 + 3 * (rows.near - 1e3) + (rows.level == "c") + rng.normal(size=n)
+    rows["late"] = rows.y.where(rows.level != "a")
+    table = spark.createDataFrame(rows).repartition(7, "level")
+    terms = ("near", "nearer", "level")
+    got = ols(table, [OLSModel("all", "y", terms, ("level",)), OLSModel("some", "late", terms, ("level",)),
+                      OLSModel("none", "y", terms, ("level",), where="near < 0")]).toPandas().set_index(["spec_id", "term"])
+    for spec, part, base in (("all", rows, "a"), ("some", rows[rows.level != "a"], "b")):
+        others = [v for v in "abc" if v != base and (part.level == v).any()]
+        columns = [np.ones(len(part)), part.near - 1e3, part.nearer - part.near, *((part.level == v) for v in others)]
+        want = np.linalg.lstsq(np.column_stack(columns).astype(float), part.y, rcond=None)[0]
+        fit = got.loc[spec]
+        assert set(fit.index) == {"(Intercept)", "near", "nearer", *(f"level{v}" for v in others)}
+        assert fit.n.unique() == [len(part)]
+        assert fit.estimate["nearer"] == pytest.approx(want[2], rel=1e-6)
+        assert fit.estimate["near"] + fit.estimate["nearer"] == pytest.approx(want[1], rel=1e-6)
+        assert fit.estimate["levelc"] == pytest.approx(want[-1], rel=1e-6)
+    assert "none" not in got.index.get_level_values(0)
