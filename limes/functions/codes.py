@@ -23,6 +23,19 @@ VIOLENT_CAUSE_PREFIXES = expand_ranges(VIOLENT_CAUSE_RANGES)
 # Assault alone (X85-Y09), the health services' count of homicides.
 ASSAULT_CAUSE_PREFIXES = expand_ranges([("X", 85, 99), ("Y", 0, 9)])
 
+# Other causes from outside the body, by the first three characters.
+ACCIDENT_CAUSE_RANGE = ("V01", "X59")
+SUICIDE_CAUSE_RANGE = ("X60", "X84")
+ASSAULT_CAUSE_RANGE = ("X85", "Y09")
+UNDETERMINED_CAUSE_RANGE = ("Y10", "Y34")
+
+
+def external_cause(code: Column) -> Column:
+    """``accident``, ``suicide``, ``homicide`` or ``undetermined``; null for any other code."""
+    short = F.when(code.rlike("^[V-Y][0-9][0-9]"), F.substring(code, 1, 3))
+    return (F.when(short.between(*ACCIDENT_CAUSE_RANGE), "accident").when(short.between(*SUICIDE_CAUSE_RANGE), "suicide")
+            .when(short.between(*ASSAULT_CAUSE_RANGE), "homicide").when(short.between(*UNDETERMINED_CAUSE_RANGE), "undetermined"))
+
 
 def has_prefix(code: Column, prefixes: list[str]) -> Column:
     """True when the first characters of ``code`` are one of ``prefixes``.

@@ -10,7 +10,7 @@ import math
 
 import pandas as pd
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -82,6 +82,23 @@ def f_upper_p(f: float, d1: float, d2: float) -> float:
     return betainc_regularized(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
 
 
+def corrected_p_values(tests: DataFrame, p: str) -> DataFrame:
+    """Add ``p_holm`` (Holm 1979) and ``p_fdr`` (Benjamini and Hochberg 1995)
+    to the rows of one family of tests; rows without a p-value are left out.
+
+    Equal p-values get equal corrections. The windows span the family, which
+    is a list of fits, not of observations.
+    """
+    c = F.col
+    up, down = Window.orderBy(p), Window.orderBy(c(p).desc())
+    t = tests.filter(c(p).isNotNull() & ~F.isnan(p)).withColumns({
+        "_n": F.count(F.lit(1)).over(Window.partitionBy()), "_first": F.rank().over(up),
+        "_last": F.count(F.lit(1)).over(up)})
+    return t.withColumns({
+        "p_holm": F.least(F.lit(1.0), F.max(c(p) * (c("_n") - c("_first") + 1)).over(up)),
+        "p_fdr": F.least(F.lit(1.0), F.min(c(p) * (c("_n") / c("_last"))).over(down))}).drop("_n", "_first", "_last")
+
+
 def stars(p: Column) -> Column:
     """Significance stars: + below 0.1, * below 0.05, ** below 0.01, *** below 0.001."""
     return (F.when(p < 0.001, "***").when(p < 0.01, "**").when(p < 0.05, "*").when(p < 0.1, "+")

@@ -84,14 +84,14 @@ def _packed(spec_id: str, table: pd.DataFrame, n: int) -> pd.DataFrame:
                          "triangle": [table.to_numpy().ravel()], "n": [n]})
 
 
-def _merged(pdf: pd.DataFrame) -> tuple[pd.DataFrame, int]:
+def merged_triangle(pdf: pd.DataFrame) -> tuple[pd.DataFrame, int]:
     tables = [pd.DataFrame(np.reshape(r.triangle, (-1, len(r.places))), columns=pd.MultiIndex.from_arrays([r.places, r.levels]))
               for r in pdf.itertuples()]
     return _triangle(tables), int(pdf.n.sum())
 
 
 def _merge(pdf: pd.DataFrame) -> pd.DataFrame:
-    return _packed(pdf.spec_id.iloc[0], *_merged(pdf))
+    return _packed(pdf.spec_id.iloc[0], *merged_triangle(pdf))
 
 
 def _task_triangles(regressors: Sequence[str], factors: Sequence[str], specs: Sequence[str]):
@@ -120,7 +120,7 @@ def _task_triangles(regressors: Sequence[str], factors: Sequence[str], specs: Se
     return reduce_rows
 
 
-def _triangles(frame: DataFrame, models: Sequence[OLSModel]) -> DataFrame:
+def term_triangles(frame: DataFrame, models: Sequence[OLSModel]) -> DataFrame:
     """A few triangles for each model; models that share their regressors and rows share a scan."""
     alike: dict[tuple, list[OLSModel]] = {}
     for m in models:
@@ -138,7 +138,7 @@ def _triangles(frame: DataFrame, models: Sequence[OLSModel]) -> DataFrame:
     return stacked.groupBy("spec_id", "_group").applyInPandas(_merge, TRIANGLES)
 
 
-def _independent(columns: np.ndarray) -> list[int]:
+def independent_columns(columns: np.ndarray) -> list[int]:
     """The columns, in order, that the ones kept before them do not explain."""
     kept, basis = [], np.zeros((len(columns), 0))
     for j, column in enumerate(columns.T):
@@ -151,18 +151,22 @@ def _independent(columns: np.ndarray) -> list[int]:
     return kept
 
 
-def _solve(pdf: pd.DataFrame, models: dict[str, OLSModel]):
-    """Term names and the fit of one model from its triangles."""
-    model = models[pdf.spec_id.iloc[0]]
-    table, n = _merged(pdf)
-    present, outcome = list(table.columns)[:-1], table.columns[-1]
+def named_terms(present: Sequence[tuple[int, str]], model: OLSModel) -> tuple[list[tuple[int, str]], list[str]]:
+    """The terms of a fit, without each factor's first level, and their names."""
     baseline = {k: min(level for other, level in present if other == k)
                 for k, _ in present if k and model.regressors[k - 1] in model.factors}
     terms = [t for t in present if baseline.get(t[0]) != t[1]]
-    names = ["(Intercept)" if k == 0 else model.regressors[k - 1] + level for k, level in terms]
-    small = _triangle([table[[*terms, outcome]]]).to_numpy()
+    return terms, ["(Intercept)" if k == 0 else model.regressors[k - 1] + level for k, level in terms]
+
+
+def _solve(pdf: pd.DataFrame, models: dict[str, OLSModel]):
+    """Term names and the fit of one model from its triangles."""
+    model = models[pdf.spec_id.iloc[0]]
+    table, n = merged_triangle(pdf)
+    terms, names = named_terms(list(table.columns)[:-1], model)
+    small = _triangle([table[[*terms, table.columns[-1]]]]).to_numpy()
     x, y = small[:, :-1], small[:, -1]
-    kept = _independent(x)
+    kept = independent_columns(x)
     k = len(kept)
     q, r = np.linalg.qr(x[:, kept])
     b = np.linalg.solve(r, q.T @ y)
@@ -222,11 +226,11 @@ def ols(frame: DataFrame, models: Sequence[OLSModel]) -> DataFrame:
     """Coefficient rows: ``spec_id, term, estimate, std_error, t_value,
     p_value, n, r_squared``; aliased terms have null values."""
     by_id = {m.spec_id: m for m in models}
-    return _triangles(frame, models).groupBy("spec_id").applyInPandas(_coef_solver(by_id), COEF_SCHEMA)
+    return term_triangles(frame, models).groupBy("spec_id").applyInPandas(_coef_solver(by_id), COEF_SCHEMA)
 
 
 def ols_fit_statistics(frame: DataFrame, models: Sequence[OLSModel]) -> DataFrame:
     """One row per model: n, k, R², adjusted R², log-likelihood, AIC, BIC, F, RMSE."""
     by_id = {m.spec_id: m for m in models}
-    return _triangles(frame, models).groupBy("spec_id").applyInPandas(_fit_solver(by_id), FIT_SCHEMA)
+    return term_triangles(frame, models).groupBy("spec_id").applyInPandas(_fit_solver(by_id), FIT_SCHEMA)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from limes.functions.stats import stars
+from limes.functions.stats import corrected_p_values, stars
 from limes.operators import design as dz
 from limes.operators.bandwidth import bandwidth_table
 from limes.operators.boundary_effect import effect_along_line
@@ -114,6 +114,12 @@ def rd_outcome_sweep(spark: SparkSession, root: str, h: float = 60000.0) -> Data
     return _by_arc(spark, root, specs)
 
 
+def rd_effects_after_correction(spark: SparkSession, root: str) -> DataFrame:
+    """The outcome sweep's effects with p-values corrected for the number of tests."""
+    tests = rd_outcome_sweep(spark, root).select("spec_id", "estimate_bc", "p_robust")
+    return corrected_p_values(tests, "p_robust").withColumn("survives", F.col("p_holm") < 0.05)
+
+
 def subgroup_specs(h: float | None = 60000.0) -> list[RDSpec]:
     specs = []
     for name, arc in SAMPLES.items():

@@ -9,7 +9,9 @@ from pyspark.sql import types as T
 
 from limes.functions.codes import VIOLENT_CAUSE_PREFIXES
 from limes.operators import indicators as ind
+from limes.operators.panel import lagged_panel_fits
 from limes.operators.relational import natural_left_join
+from limes.operators.undetermined import hidden_homicides
 from limes.sources.sinks import read_csv, run_folder, write_by_category, write_csv
 from limes.sources.tables import SCHEMAS, Tables
 
@@ -34,6 +36,34 @@ def reconcile_homicide_sources(spark: SparkSession, root: str) -> DataFrame:
     return ind.reconciled_homicides(t.security_events, t.death_counts, t.unit_directory)
 
 
+def estimate_hidden_homicides(spark: SparkSession, root: str) -> DataFrame:
+    """Homicides per unit and year with those estimated among deaths of undetermined intent."""
+    return hidden_homicides(Tables(spark, root).death_counts)
+
+
+# Monthly seizures of a state: event and the measure that is summed.
+SEIZURES = {"cocaine": ("Cocaine seizure", "total_peso"), "cannabis": ("Cannabis seizure", "total_peso"),
+            "firearms": ("Firearm seized", "total")}
+
+
+def seizures_and_homicides(spark: SparkSession, root: str, reach: int = 3) -> DataFrame:
+    """Whether a state's homicide rate moves with its drug and gun seizures of
+    up to ``reach`` months before; months after serve as a placebo."""
+    t, c = Tables(spark, root), F.col
+    month = F.trunc("data_referencia", "month")
+    sums = {"homicides": ("Intentional homicide", "total_vitimas")} | SEIZURES
+    monthly = t.security_events.groupBy("uf", month.alias("month")).agg(
+        *[F.coalesce(F.sum(F.when(c("evento") == event, c(measure))), F.lit(0.0)).alias(k) for k, (event, measure) in sums.items()])
+    first, last = t.security_events.agg(F.min(month), F.max(month)).first()
+    months = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))) if first else F.lit(None).cast("date")
+    people = t.population_counts.distinct().groupBy(c("sigla_uf").alias("uf"), c("ano").alias("year")).agg(F.sum("populacao").alias("people"))
+    panel = monthly.select("uf").distinct().withColumn("month", months).join(monthly, ["uf", "month"], "left").fillna(0.0) \
+        .withColumn("year", F.year("month")).join(people, ["uf", "year"], "left")
+    panel = panel.select("uf", (c("year") * 12 + F.month("month")).alias("period"), ind.per_capita(c("homicides"), c("people")).alias("y"),
+                         *[F.log1p(k).alias(k) for k in SEIZURES])
+    return lagged_panel_fits(panel, "uf", "period", "y", list(SEIZURES), range(-reach, reach + 1))
+
+
 def join_covariates_on_shared_columns(spark: SparkSession, root: str) -> DataFrame:
     """Municipal indicators joined to the covariate sheet on unit code and name,
     the columns that the two tables share; both take their names from the directory."""

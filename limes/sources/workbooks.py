@@ -6,7 +6,8 @@ at a time, so the work spreads over the cluster by file. The first sheet of
 each workbook is read; its first row is the header and columns are typed by
 position from the given schema: text stays text, numbers become doubles
 (text that is not a number becomes null), and dates may be day serials
-counted from 1899-12-30 or ISO text.
+counted from 1899-12-30 or ISO text. Rows leave the task in pieces, so beside
+the files of one scan partition it holds no more than a piece.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import io
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from itertools import islice, zip_longest
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,8 @@ from pyspark.sql import types as T
 
 NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 EPOCH = dt.date(1899, 12, 30)
+# Rows handed to Spark at once, however long a sheet is.
+PIECE_ROWS = 10000
 _CELL = re.compile(r"([A-Z]+)(\d+)")
 
 
@@ -53,7 +57,11 @@ def sheet_rows(content: bytes):
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = _shared_strings(z)
         with z.open(_first_sheet(z)) as f:
-            for _, el in ET.iterparse(f):
+            data = None
+            for when, el in ET.iterparse(f, ("start", "end")):
+                if when == "start":
+                    data = el if el.tag == f"{NS}sheetData" else data
+                    continue
                 if el.tag != f"{NS}row":
                     continue
                 cells = {}
@@ -67,7 +75,7 @@ def sheet_rows(content: bytes):
                         if kind == "s" and val is not None:
                             val = shared[int(val)]
                     cells[_col_index(c.get("r"))] = val
-                el.clear()
+                data.clear()  # rows passed on would otherwise stay below it
                 width = max(cells) + 1 if cells else 0
                 yield [cells.get(i) for i in range(width)]
 
@@ -106,14 +114,11 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType, sourc
 
     def decode(batches):
         for pdf in batches:
-            rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                for i, cells in enumerate(sheet_rows(content)):
-                    if i == 0:
-                        continue
-                    cells = cells + [None] * (len(fields) - len(cells))
-                    rows.append([_typed(cells[k], f.dataType) for k, f in enumerate(fields)] + [path])
-            yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
+                rows = islice(sheet_rows(content), 1, None)
+                while piece := list(islice(rows, PIECE_ROWS)):
+                    typed = [[_typed(v, f.dataType) for v, f in zip_longest(cells[:len(fields)], fields)] + [path] for cells in piece]
+                    yield pd.DataFrame(typed, columns=out_schema.names)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx") \
         .option("recursiveFileLookup", "true").load(folder)
