@@ -1,10 +1,12 @@
 """Effects along the cutoff and permutation tests against dense and exhaustive versions."""
 
 import math
+import time
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from limes.operators.bandwidth import bandwidth_table
 from limes.operators.boundary_effect import effect_along_line
@@ -100,6 +102,18 @@ def test_permutation_test_equals_all_reassignments(spark):
         assert got[k].p_value == pytest.approx(exhaustive_p(treated, control), abs=0.035)
 
 
+def test_large_groups_are_drawn_whole_and_soon(spark):
+    values = np.random.default_rng(4).exponential(size=30_000)
+    rows = [(float(v + 0.02 * (i % 3 == 0)), i % 3 == 0) for i, v in enumerate(values)]
+    table, began = spark.createDataFrame(rows, "y double, t boolean").withColumn("k", F.lit("all")), time.monotonic()
+    got = permutation_test(table, ["k"], "t", "y").first()
+    assert time.monotonic() - began < 20
+    y, treated = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+    spread = math.sqrt(y.var(ddof=1) * (1 / treated.sum() + 1 / (~treated).sum()))
+    assert (got.n_treated, got.n_control) == (10_000, 20_000) and got.difference == pytest.approx(y[treated].mean() - y[~treated].mean())
+    assert got.p_value == pytest.approx(math.erfc(abs(got.difference) / spread / math.sqrt(2)), abs=0.035)
+
+
 def test_windows_around_the_cutoff(spark, root001):
     got = ej.rd_local_randomization(spark, root001).toPandas()
     frame = analysis_frame(spark, root001).toPandas().dropna(subset=[ej.X, ej.Y, "arcos"])
