@@ -3,6 +3,7 @@
 import struct
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from limes.operators import rd, spatial as sp, topology as tp
@@ -62,6 +63,16 @@ def test_clean_deaths_leave_an_empty_quarantine(spark, root0001, tmp_path):
     assert indicator_job.split_death_records(deaths, str(tmp_path / "out")).count() == 0
 
 
+def test_death_records_are_split_without_a_sort(spark, tmp_path, monkeypatch):
+    # A write into folders by value sorts each task's rows, in memory.
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("rows are sorted by folder"))
+    rows = [(2019, "AA", unit, "X954", n, "M", "20-29", "h", None) for unit in ("110000001", None) for n in (1, -1, None)]
+    deaths, out = spark.createDataFrame(rows, SCHEMAS["death_counts"]), str(tmp_path / "out")
+    bad = indicator_job.split_death_records(deaths, out).collect()
+    assert sorted(r.reason for r in bad) == ["negative_count", "null_count"] + ["null_unit"] * 3
+    assert [tuple(r)[:9] for r in spark.read.parquet(f"{out}/quality=clean").collect()] == rows[:1]
+
+
 def test_loads_and_streams_in_any_order(spark, tmp_path):
     row = lambda n: spark.createDataFrame([(2019, "AA", "110000001", "X954", n, "M", "20-29", "h", None)], SCHEMAS["death_counts"])
     table, source, check = (str(tmp_path / x) for x in ("table", "source", "check"))
