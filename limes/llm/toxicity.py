@@ -22,6 +22,8 @@ TRAINING_DOCUMENTS = 12_000
 #: With a tenth of the texts toxic, an n-gram that two toxic texts and no clean one hold passes.
 MIN_DIFFERENCE = 3.0
 THRESHOLD = 0.3
+#: Characters of text whose n-grams are worked on at once; each takes hundreds of bytes.
+CHARACTERS = 100_000
 
 
 @dataclass
@@ -64,7 +66,7 @@ def gram_ratios(sample: DataFrame, least: float = MIN_DIFFERENCE) -> DataFrame:
     ones. The ratio is the naive Bayes log-count ratio. There are ``2**BITS`` buckets at most."""
 
     def count(batches):
-        for batch, texts in slices(batches):
+        for batch, texts in slices(batches, characters=CHARACTERS):
             label = batch.column("label").to_numpy()
             owner, bucket = present(texts)
             buckets, at = np.unique(bucket, return_inverse=True)
@@ -98,7 +100,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit
     ratios = np.array([r.ratio for r in chosen])
 
     def features(batches):
-        for batch, texts in slices(batches):
+        for batch, texts in slices(batches, characters=CHARACTERS):
             owner, feature = present(texts, buckets)
             cuts = np.searchsorted(owner, np.arange(1, len(texts)))
             rows = [f.tobytes() for f in np.split(feature.astype(np.int32), cuts)]
@@ -118,7 +120,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     """``(doc_id, score, predicted)`` for every document; null texts score as empty ones."""
 
     def score(batches):
-        for batch, texts in slices(batches):
+        for batch, texts in slices(batches, characters=CHARACTERS):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(model.scores(texts))], ["doc_id", "score"])
 
     scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
@@ -129,7 +131,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRE
     """The documents that score below ``threshold``, with all their columns, in one pass and without a shuffle."""
 
     def keep(batches):
-        for batch, texts in slices(batches):
+        for batch, texts in slices(batches, characters=CHARACTERS):
             yield batch.filter(pa.array(model.scores(texts) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -106,6 +107,16 @@ def test_copies_of_a_trusted_text_are_kept(spark, tmp_path):
     assert len(rows) == 150 and all(r.kept for r in rows)
 
 
+def test_texts_at_work_at_once_take_little_memory():
+    # Invented letters stand for text without repeats, whose n-grams take the most room.
+    text = "".join(random.Random(5).choices("abcdefghijklmnopqrstuvwxyz ", k=toxicity.CHARACTERS))
+    tracemalloc.start()
+    toxicity.present([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
+
+
 def test_many_different_insults_are_learnt(spark):
     # Invented words stand for insults; each toxic text holds one of 300.
     rng = random.Random(2)
