@@ -96,7 +96,7 @@ def fill_holes(directed_outline: DataFrame) -> DataFrame:
     return undirected(kept.select(*SEGMENT))
 
 
-#: Vertices that every ring keeps at least.
+#: Vertices that a ring keeps at least. One of under nine keeps two thirds of them, but four.
 RING_VERTICES = 6
 
 
@@ -105,10 +105,11 @@ def effective_areas(x: np.ndarray, y: np.ndarray, fixed: np.ndarray) -> np.ndarr
 
     Vertices leave one at a time, the one with the smallest triangle first;
     its neighbours' triangles then grow and are measured again. ``fixed`` ones
-    never leave, nor do the last ``RING_VERTICES``; they are worth infinity.
+    never leave, nor do the last ones that a ring keeps (``RING_VERTICES``); they are worth infinity.
     The result does not depend on the ring's start or direction.
     """
     n = len(x)
+    least = min(RING_VERTICES, max(4, 2 * n // 3))
     before, after = np.roll(np.arange(n), 1).tolist(), np.roll(np.arange(n), -1).tolist()
     xs, ys, worth, left = x.tolist(), y.tolist(), [math.inf] * n, n
 
@@ -119,7 +120,7 @@ def effective_areas(x: np.ndarray, y: np.ndarray, fixed: np.ndarray) -> np.ndarr
     now = [math.inf if f else triangle(i) for i, f in enumerate(fixed.tolist())]
     queue = [(a, xs[i], ys[i], i) for i, a in enumerate(now) if a < math.inf]
     heapq.heapify(queue)
-    while queue and left > RING_VERTICES:
+    while queue and left > least:
         area, _, _, i = heapq.heappop(queue)
         if now[i] != area or worth[i] < math.inf:
             continue
@@ -141,8 +142,8 @@ def simplify_coverage(polygons: DataFrame, id_col: str, keep: float = 0.01, geom
     which stay. Junctions, where the set of units owning the adjacent edges
     changes, always stay. So the border between two junctions is thinned alike
     in both units' rings and stays shared. Every ring keeps at least
-    ``RING_VERTICES`` vertices, and a vertex that any ring keeps stays in all
-    rings that have it.
+    ``RING_VERTICES`` vertices (small ones fewer), and a vertex that any ring
+    keeps stays in all rings that have it.
     """
     p = polygons.select(F.col(id_col).alias("_id"), F.posexplode(geom).alias("part", "_rings"))
     r = p.select("_id", "part", F.posexplode("_rings").alias("ring", "_v"))
