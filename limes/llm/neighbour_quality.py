@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limes.llm.labelled import held_out, labelled_sample
-from limes.llm.texts import Grams, slices
+from limes.llm.texts import Grams, runs, slices
 
 BITS = 11
 #: Labelled documents kept as neighbours at most, their latent dimensions, and voters for each text.
 NEIGHBOURS, DIMENSIONS, VOTERS = 8_000, 64, 15
 THRESHOLD = 0.7
+#: Characters of text whose terms are counted at once; each takes about a hundred bytes.
+CHARACTERS = 100_000
 
 
 def term_shares(texts: list[str]) -> np.ndarray:
@@ -26,13 +28,15 @@ def term_shares(texts: list[str]) -> np.ndarray:
     words that repeat the word before them.
     """
     size = 1 << BITS
-    grams = Grams(texts, 3)
-    counts = np.bincount(grams.owner * size + grams.buckets(3, BITS), minlength=len(texts) * size).reshape(-1, size)
-    repeats = np.empty((len(texts), 1))
+    shares = np.empty((len(texts), size + 1), np.float32)
+    for start, end in runs(list(map(len, texts)), CHARACTERS):
+        grams = Grams(texts[start:end], 3)
+        counts = np.bincount(grams.owner * size + grams.buckets(3, BITS), minlength=(end - start) * size).reshape(-1, size)
+        shares[start:end, :size] = np.sqrt(counts / grams.sizes[:, None])
     for i, text in enumerate(texts):
         words = text.split()
-        repeats[i] = sum(map(eq, words, words[1:])) / max(1, len(words))
-    return np.sqrt(np.hstack([counts / grams.sizes[:, None], repeats])).astype(np.float32)
+        shares[i, size] = np.sqrt(sum(map(eq, words, words[1:])) / max(1, len(words)))
+    return shares
 
 
 @dataclass

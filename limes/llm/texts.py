@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PAD = "\n"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -19,15 +20,21 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
     the run, not the batch; a single longer text forms a run of its own.
     """
     for batch in batches:
-        texts = [t or "" for t in batch.column(column).to_pylist()]
-        start = held = 0
-        for i, text in enumerate(texts):
-            if held and held + len(text) > characters:
-                yield batch.slice(start, i - start), texts[start:i]
-                start, held = i, 0
-            held += len(text) + 1
-        if start < len(texts):
-            yield batch.slice(start), texts[start:]
+        texts = batch.column(column)
+        for start, end in runs(pc.utf8_length(texts).fill_null(0).to_pylist(), characters):
+            yield batch.slice(start, end - start), [t or "" for t in texts.slice(start, end - start).to_pylist()]
+
+
+def runs(sizes: list[int], characters: int) -> Iterator[tuple[int, int]]:
+    """First and last position (exclusive) of runs of texts that hold about ``characters`` characters."""
+    start = held = 0
+    for i, size in enumerate(sizes):
+        if held and held + size > characters:
+            yield start, i
+            start, held = i, 0
+        held += size + 1
+    if start < len(sizes):
+        yield start, len(sizes)
 
 
 class Grams:

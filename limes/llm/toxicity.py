@@ -111,7 +111,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit
         at = np.frombuffer(found, np.int32)
         return SparseVector(len(ratios), at, ratios[at])
 
-    rows = sample.mapInArrow(features, "label double, found binary").select("label", scaled("found").alias("features"))
+    # Written once: the fit reads the rows more than once, and n-grams and vectors would each take Python workers at the same time.
+    found = sample.mapInArrow(features, "label double, found binary").checkpoint()
+    rows = found.select("label", scaled("found").alias("features"))
     fitted = LogisticRegression(regParam=0.0003, standardization=False, maxIter=60).fit(rows)
     return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, float(fitted.intercept))
 

@@ -131,3 +131,13 @@ def test_many_different_insults_are_learnt(spark):
     found = toxicity.score_toxicity(docs.where("doc_id >= 7200"), model).join(docs, "doc_id")
     caught, marked = found.agg(F.avg(F.expr("if(toxic = 1, predicted, null)")), F.avg(F.expr("if(toxic = 0, predicted, null)"))).first()
     assert caught > 0.9 and marked < 0.02
+
+
+def test_terms_of_many_long_texts_take_little_memory():
+    texts = [f"{i} some words " * 1_500 for i in range(50)]
+    tracemalloc.start()
+    shares = neighbour_quality.term_shares(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (shares == np.vstack([neighbour_quality.term_shares([t]) for t in texts])).all()
+    assert peak < 25e6
