@@ -85,6 +85,38 @@ def test_points_near_segments_equals_dense_pairs(spark, frames, distance_m):
         assert got[k] == pytest.approx(w, rel=1e-9, abs=1e-6)
 
 
+@pytest.mark.parametrize("distance_m", [5000.0, 150000.0])
+def test_points_near_lines_equals_dense_pairs(spark, distance_m):
+    rng = np.random.default_rng(3)
+    pts = rng.uniform([-56.0, -26.0], [-52.0, -24.0], (400, 2))
+    starts = rng.uniform([-56.0, -26.0], [-54.5, -24.0], (60, 2))
+    segs = np.hstack([starts, starts + rng.uniform(-0.2, 0.2, (60, 2))])
+    near = dense_distances(pts, segs) <= distance_m
+    want = {(i // 2, j // 6) for i, j in zip(*np.nonzero(near))}
+    points = spark.createDataFrame([(i // 2, *map(float, p)) for i, p in enumerate(pts)], "id long, lon double, lat double")
+    lines = spark.createDataFrame([(*map(float, s), j // 6) for j, s in enumerate(segs)], "lon1 double, lat1 double, lon2 double, lat2 double, seg_id long")
+    got = [tuple(r) for r in sp.points_near_lines(points, lines, distance_m).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_within_distance_does_not_compare_every_vertex_with_every_edge(spark, monkeypatch):
+    distance, compared = sp.point_to_arc_distance, spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(metres):
+        compared.add(1)
+        return metres
+
+    monkeypatch.setattr(sp, "point_to_arc_distance", lambda *a: counted(distance(*a)))
+    units = [(str(i), [[[(x, 0.0), (x + 0.004, 0.0), (x, 0.004), (x, 0.0)]]]) for i in range(200) for x in [0.005 * i]]
+    coast = [(-0.1 - 0.01 * (i % 2), 0.002 * i) for i in range(200)]
+    strip = [("s", [[[(-0.5, 0.0), *coast, (-0.5, 0.4), (-0.5, 0.0)]]])]
+    schema = "id string, geom array<array<array<struct<lon double, lat double>>>>"
+    near = sp.within_distance(spark.createDataFrame(units, schema), "id", spark.createDataFrame(strip, schema), "id", 150000.0)
+    assert near.count() == 200
+    assert compared.value < 200 * 3 * 200 / 2  # each way alone has 200 * 3 * 200 pairs
+
+
 def test_seat_distances_on_the_tables_equal_dense_minimum(spark, root0001):
     seats = read_table(spark, root0001, "unit_seats").select(
         F.col("code_muni").cast("string").alias("id"), F.col("geom.lon").alias("lon"), F.col("geom.lat").alias("lat"))
