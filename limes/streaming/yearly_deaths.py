@@ -29,6 +29,9 @@ KEYS = ["id_municipio", "ano"]
 VALUE = "mortes_violentas"
 #: The part of a count that came from the stream.
 STREAMED = "streamed"
+#: The state has one small row per (unit, year), however many records arrive, and every
+#: batch loads and saves each of its partitions: many partitions cost more than the rows.
+STATE_PARTITIONS = 12
 
 
 def violent_rows(deaths: DataFrame) -> DataFrame:
@@ -88,7 +91,7 @@ def _loads(spark: SparkSession, table: str, v: int | None) -> DataFrame:
 def _write_version(spark: SparkSession, table: str, v: int, data: DataFrame, loads: DataFrame) -> None:
     path = _version_path(table, v)
     data.select(*KEYS, VALUE, STREAMED).write.mode("overwrite").parquet(f"{path}/data")
-    loads.select("load_id").distinct().write.mode("overwrite").parquet(f"{path}/loads")
+    loads.select("load_id").coalesce(1).write.mode("overwrite").parquet(f"{path}/loads")
 
 
 def save_initial(spark: SparkSession, table: str, deaths: DataFrame, load_id: str) -> None:
@@ -148,11 +151,20 @@ def maintain_violent_deaths(spark: SparkSession, source: str, table: str, checkp
 
     Records are read with the death-record schema; state and progress live
     under ``checkpoint``, so a later call picks up only files that arrived
-    since and a stopped run resumes without counting any file twice.
+    since and a stopped run resumes without counting any file twice. The
+    state has at most ``STATE_PARTITIONS`` partitions, a number that stays as
+    it was when the checkpoint was first used.
     """
     reader = spark.readStream.schema(SCHEMAS["death_counts"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     counts = violent_rows(reader.parquet(source)).groupBy(*KEYS).agg(F.sum("_n").alias(VALUE))
-    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(_upsert_batch(table, checkpoint)).trigger(availableNow=True).start())
+    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(_upsert_batch(table, checkpoint)).trigger(availableNow=True))
+    # The stream copies the session's settings when it starts.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), STATE_PARTITIONS))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)

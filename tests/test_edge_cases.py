@@ -88,6 +88,22 @@ def test_loads_and_streams_in_any_order(spark, tmp_path):
         assert [r.mortes_violentas for r in yd.read_table(spark, table).collect()] == [total]
 
 
+def test_stream_state_does_not_grow_with_shuffle_partitions(spark, tmp_path):
+    source, table, check = (str(tmp_path / x) for x in ("source", "table", "check"))
+    rows = [(year, "AA", f"11000000{unit}", "X954", 1, "M", "20-29", "h", None) for year in range(2010, 2020) for unit in range(10)]
+    setting, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(setting, "30")
+    try:
+        for _ in range(2):
+            spark.createDataFrame(rows, SCHEMAS["death_counts"]).coalesce(1).write.mode("append").parquet(source)
+            yd.maintain_violent_deaths(spark, source, table, check).awaitTermination()
+            assert spark.conf.get(setting) == "30"
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r.mortes_violentas for r in yd.read_table(spark, table).collect()) == [2] * 100
+    assert len([p for p in (tmp_path / "check/state/0").iterdir() if p.name.isdigit()]) < 30
+
+
 def test_neighbours_keep_the_same_shared_vertices(spark):
     # Two made-up units share a border with shallow bends; one ring has few other vertices.
     bends = [(1.0, 0.1 * i) if i % 2 else (1.001 + 0.0001 * i, 0.1 * i) for i in range(11)]
